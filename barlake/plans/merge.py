@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barlake.operators.ingest import feed_to_raw
 from barlake.schema import RAW_SCHEMA
 from barlake.sources.layers import read_layer, read_raw, work_area, write_layer
 
@@ -55,3 +56,10 @@ def upsert_raw_bars(spark: SparkSession, batch: DataFrame, raw_path: str, stage_
 def raw_rows_fetched_since(feed: DataFrame, cutoff) -> DataFrame:
     """Feed deliveries fetched at or after ``cutoff`` (an aware datetime or timestamp string)."""
     return feed.where(F.col("fetched_at") >= F.lit(cutoff).cast("timestamp"))
+
+
+def upsert_recent_deliveries(spark: SparkSession, feed: DataFrame, universe: DataFrame, sectors: DataFrame,
+                             raw_path: str, fetched_since, start, end) -> DataFrame:
+    """Ingest the deliveries fetched at or after ``fetched_since`` and merge them into the raw layer."""
+    batch = feed_to_raw(raw_rows_fetched_since(feed, fetched_since), universe, sectors, start, end)
+    return upsert_raw_bars(spark, batch, raw_path)

@@ -51,10 +51,15 @@ def _log_return(close: Column, previous: Column) -> Column:
     return F.when(ratio > 0, F.log(ratio))
 
 
+def _with_previous(df: DataFrame, close: str, key: str, order: str) -> DataFrame:
+    return df.withColumn("_prev", _previous(close, key, order))
+
+
 def with_log_return(df: DataFrame, key="ticker", order="Date", close="Close", places: int | None = 6) -> DataFrame:
     """ln(Close / previous row's Close); NULL on the first row, on NULLs and on non-positive ratios."""
-    value = _log_return(F.col(close), _previous(close, key, order))
-    return df.withColumn("log_return", value if places is None else round_half_up(value, places))
+    value = _log_return(F.col(close), F.col("_prev"))
+    staged = _with_previous(df, close, key, order)
+    return staged.withColumn("log_return", value if places is None else round_half_up(value, places)).drop("_prev")
 
 
 def with_sma(df: DataFrame, rows: int, name: str | None = None, key="ticker", order="Date", close="Close",
@@ -89,7 +94,8 @@ def with_bollinger_bands(df: DataFrame, spec: IndicatorSpec = DEFAULT_INDICATORS
 
 def with_gain_loss(df: DataFrame, key="ticker", order="Date", close="Close") -> DataFrame:
     """change = Close - previous Close; gain and loss are its positive and negative parts (0 on NULL)."""
-    return df.withColumn("change", F.col(close) - _previous(close, key, order)).withColumns(
+    staged = _with_previous(df, close, key, order).withColumn("change", F.col(close) - F.col("_prev")).drop("_prev")
+    return staged.withColumns(
         {
             "gain": F.when(F.col("change") > 0, F.col("change")).otherwise(F.lit(0.0)),
             "loss": F.when(F.col("change") < 0, -F.col("change")).otherwise(F.lit(0.0)),
@@ -116,20 +122,19 @@ def with_rsi(df: DataFrame, rows: int = 14, key="ticker", order="Date", close="C
 def with_volatility(df: DataFrame, spec: IndicatorSpec = DEFAULT_INDICATORS, key="ticker", order="Date",
                     close="Close", places: int | None = 4) -> DataFrame:
     """Sample deviation of the unrounded log returns over the trailing frame, annualised."""
-    staged = df.withColumn("_ret", _log_return(F.col(close), _previous(close, key, order)))
+    staged = _with_previous(df, close, key, order).withColumn("_ret", _log_return(F.col(close), F.col("_prev")))
     value = F.stddev_samp("_ret").over(trailing(spec.volatility_rows, key, order)) * F.lit(spec.annualise)
     name = f"volatility_{spec.volatility_rows}d"
-    return staged.withColumn(name, value if places is None else round_half_up(value, places)).drop("_ret")
+    return staged.withColumn(name, value if places is None else round_half_up(value, places)).drop("_ret", "_prev")
 
 
 def add_indicators(bars: DataFrame, spec: IndicatorSpec = DEFAULT_INDICATORS, key="ticker", order="Date",
                    close="Close", rounded: bool = True) -> DataFrame:
     """All eight silver indicators in two window passes over one shuffle by ``key``."""
-    previous = _previous(close, key, order)
-    first = bars.withColumns(
+    first = bars.withColumn("_prev", _previous(close, key, order)).withColumns(
         {
-            "_ret": _log_return(F.col(close), previous),
-            "_change": F.col(close) - previous,
+            "_ret": _log_return(F.col(close), F.col("_prev")),
+            "_change": F.col(close) - F.col("_prev"),
         }
     ).withColumns(
         {

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from barlake.functions import round_half_up
 from barlake.functions.sql import round_half_up_sql
+from barlake.operators.series import DEFAULT_CHUNK_ROWS, over_series
 from barlake.schema import INDICATOR_COLUMNS
 from barlake.settings import DEFAULT_INDICATORS, IndicatorSpec
 
@@ -33,16 +34,18 @@ ROUNDING = {
 }
 
 
-def series_window(key: str = "ticker", order: str = "Date"):
-    return Window.partitionBy(key).orderBy(order)
+def series_window(key="ticker", order: str = "Date"):
+    """Rows of one series (``key`` is a column name or a list of them) in ``order``."""
+    keys = [key] if isinstance(key, str) else list(key)
+    return Window.partitionBy(*keys).orderBy(order)
 
 
-def trailing(rows: int, key: str = "ticker", order: str = "Date"):
+def trailing(rows: int, key="ticker", order: str = "Date"):
     """The row and up to ``rows - 1`` rows before it."""
     return series_window(key, order).rowsBetween(-(rows - 1), Window.currentRow)
 
 
-def _previous(close: str, key: str, order: str) -> Column:
+def _previous(close: str, key, order: str) -> Column:
     return F.lag(close).over(series_window(key, order))
 
 
@@ -51,7 +54,7 @@ def _log_return(close: Column, previous: Column) -> Column:
     return F.when(ratio > 0, F.log(ratio))
 
 
-def _with_previous(df: DataFrame, close: str, key: str, order: str) -> DataFrame:
+def _with_previous(df: DataFrame, close: str, key, order: str) -> DataFrame:
     return df.withColumn("_prev", _previous(close, key, order))
 
 
@@ -128,9 +131,7 @@ def with_volatility(df: DataFrame, spec: IndicatorSpec = DEFAULT_INDICATORS, key
     return staged.withColumn(name, value if places is None else round_half_up(value, places)).drop("_ret", "_prev")
 
 
-def add_indicators(bars: DataFrame, spec: IndicatorSpec = DEFAULT_INDICATORS, key="ticker", order="Date",
-                   close="Close", rounded: bool = True) -> DataFrame:
-    """All eight silver indicators in two window passes over one shuffle by ``key``."""
+def _indicators(bars: DataFrame, spec: IndicatorSpec, key, order: str, close: str, rounded: bool) -> DataFrame:
     first = bars.withColumn("_prev", _previous(close, key, order)).withColumns(
         {
             "_ret": _log_return(F.col(close), F.col("_prev")),
@@ -172,6 +173,23 @@ def add_indicators(bars: DataFrame, spec: IndicatorSpec = DEFAULT_INDICATORS, ke
     return second.select(*bars.columns, *[values[name].alias(name) for name in INDICATOR_COLUMNS])
 
 
+def add_indicators(bars: DataFrame, spec: IndicatorSpec = DEFAULT_INDICATORS, key: str = "ticker", order: str = "Date",
+                   close: str = "Close", rounded: bool = True, chunk_rows: int | None = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """All eight silver indicators, exact, over series split into chunks of at most ``chunk_rows``.
+
+    Within a chunk the two window passes share one shuffle and one sort; see ``series`` for how
+    chunks keep a hot ticker from landing in a single task.
+    """
+    return over_series(
+        bars,
+        lambda frame, partition: _indicators(frame, spec, partition, order, close, rounded),
+        spec.history_rows,
+        chunk_rows,
+        key,
+        order,
+    )
+
+
 def indicator_only(bars: DataFrame, name: str, key="ticker", order="Date") -> DataFrame:
     """(key, order, indicator) for one silver indicator."""
     return add_indicators(bars.select(key, order, "Close"), key=key, order=order).select(key, order, name)

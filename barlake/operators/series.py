@@ -1,0 +1,73 @@
+"""Exact trailing-window computations over series split into bounded chunks.
+
+A window partitioned by ticker hands each ticker's whole series to one task; a ticker holding a
+third of all rows would then hold a third of the job. Frames here look back a bounded number of
+rows, so each series can instead be cut into chunks of ``chunk_rows`` consecutive rows, each
+chunk also carrying copies of the ``history`` rows just before it. Windows then partition by
+(ticker, chunk), and dropping the copies leaves exactly the values a whole-series window gives.
+
+The position of a row in its series comes from a distributed prefix count: rows per
+(ticker, month) - an aggregate combined map-side - then each month's offset within the ticker
+(a window over the small per-month table), joined back on (ticker, month), so even a hot ticker
+is spread over many tasks while positions are assigned.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+# Rows per chunk: large enough that ordinary series stay whole, small enough for one task.
+DEFAULT_CHUNK_ROWS = 1_000_000
+
+
+def _month(order: str) -> Column:
+    return F.year(order) * 12 + F.month(order)
+
+
+def with_position(df: DataFrame, key: str = "ticker", order: str = "Date", bucket: Column | None = None) -> DataFrame:
+    """Add ``_pos``, the 0-based position of each row in its key's series (order must be unique per key)."""
+    staged = df.withColumn("_bucket", bucket if bucket is not None else _month(order))
+    counts = staged.groupBy(key, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(key, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    within = F.row_number().over(Window.partitionBy(key, "_bucket").orderBy(order)) - 1
+    return (
+        staged.join(offsets, [key, "_bucket"])
+        .withColumn("_pos", F.col("_offset") + within)
+        .drop("_bucket", "_offset")
+    )
+
+
+def split_series(df: DataFrame, history: int, chunk_rows: int = DEFAULT_CHUNK_ROWS, key: str = "ticker",
+                 order: str = "Date", bucket: Column | None = None) -> DataFrame:
+    """Rows tagged with ``_chunk``; the last ``history`` rows of a chunk are repeated in the next
+    one with ``_halo`` true, to serve as its frame history."""
+    if history >= chunk_rows:
+        raise ValueError("chunk_rows must exceed the history a frame needs")
+    positioned = with_position(df, key, order, bucket)
+    pos = F.col("_pos")
+    chunk = ((pos - F.pmod(pos, F.lit(chunk_rows))) / F.lit(chunk_rows)).cast("bigint")
+    carried = F.pmod(pos, F.lit(chunk_rows)) >= F.lit(chunk_rows - history)
+    chunks = F.when(carried, F.array(chunk, chunk + 1)).otherwise(F.array(chunk))
+    return (
+        positioned.withColumn("_home", chunk)
+        .withColumn("_chunk", F.explode(chunks))
+        .withColumn("_halo", F.col("_chunk") != F.col("_home"))
+        .drop("_home", "_pos")
+    )
+
+
+def over_series(df: DataFrame, compute: Callable[[DataFrame, Sequence[str]], DataFrame], history: int,
+                chunk_rows: int | None = DEFAULT_CHUNK_ROWS, key: str = "ticker", order: str = "Date") -> DataFrame:
+    """Run ``compute(frame, partition_columns)`` on chunked series and keep each row once.
+
+    ``compute`` must partition its windows by the given columns and keep the input columns.
+    With ``chunk_rows=None`` the series are not split.
+    """
+    if chunk_rows is None:
+        return compute(df, [key])
+    chunked = split_series(df, history, chunk_rows, key, order)
+    return compute(chunked, [key, "_chunk"]).where(~F.col("_halo")).drop("_chunk", "_halo")

@@ -36,5 +36,10 @@ def test_feed_range_is_pushed_down(spark):
     assert "GreaterThanOrEqual(Date,2022-01-01T00:00)" in plan and "LessThan(Date,2027-01-01T00:00)" in plan
 
 
-def test_silver_has_one_exchange(spark):
-    assert plan_nodes(q.staging_projection(spark, data_folder("sf0.01")), "Exchange") == 1
+def test_silver_windows_run_on_bounded_chunks(spark):
+    import re
+
+    plan = plan_text(q.staging_projection(spark, data_folder("sf0.01")), "simple")
+    windows = re.findall(r"\+- Window \[.*\], \[([^\]]*)\], \[Date", plan)
+    assert windows and all("_chunk" in keys or "_bucket" in keys for keys in windows)
+    assert "PythonUDF" not in plan

@@ -1,7 +1,8 @@
 """Ticker-partitioned Parquet layers: raw, bronze and silver.
 
 Writes are partitioned by ticker with one data file per ticker folder: the rows are
-hash-partitioned on ticker first, so each ticker is written by exactly one task. A whole-layer
+hash-partitioned on ticker into the session's shuffle partition count first, so each ticker is
+written by exactly one task and the folders are written in parallel. A whole-layer
 write replaces the layer (static overwrite); a landing write replaces only the folders of the
 tickers it carries (dynamic overwrite), which Spark stages and moves at job commit, so a rerun
 after a failure gives the same layer. Reads always use an explicit schema, so tickers come back
@@ -64,7 +65,7 @@ def write_layer(df: DataFrame, path: str, replace: str = "all") -> None:
     if replace not in ("all", "tickers"):
         raise ValueError("replace must be 'all' or 'tickers'")
     (
-        df.repartition(PARTITION_COLUMN)
+        df.repartition(_write_tasks(df), PARTITION_COLUMN)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static" if replace == "all" else "dynamic")
         .option("maxRecordsPerFile", 0)
@@ -75,7 +76,17 @@ def write_layer(df: DataFrame, path: str, replace: str = "all") -> None:
 
 def append_layer(df: DataFrame, path: str) -> None:
     """Append rows to a ticker-partitioned layer (new files beside the existing ones)."""
-    df.repartition(PARTITION_COLUMN).write.mode("append").partitionBy(PARTITION_COLUMN).parquet(path)
+    df.repartition(_write_tasks(df), PARTITION_COLUMN).write.mode("append").partitionBy(PARTITION_COLUMN).parquet(path)
+
+
+def _write_tasks(df: DataFrame) -> int:
+    """Write tasks: the session's shuffle partition count, so writing many small ticker folders is
+    not squeezed into the one task adaptive coalescing would leave for a small layer."""
+    setting = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    try:
+        return max(1, int(setting))
+    except (TypeError, ValueError):
+        return df.sparkSession.sparkContext.defaultParallelism
 
 
 def layer_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

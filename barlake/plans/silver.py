@@ -30,12 +30,14 @@ def silver_job(
     silver_path: str,
     preview_ticker: str | None = None,
     spec: IndicatorSpec = DEFAULT_INDICATORS,
+    report_path: str | None = None,
 ) -> SilverRun:
     """Read the bronze layer (explicit schema), add indicators, overwrite the silver layer.
 
     The windows hash-partition the bars by ticker once; the layer write reuses that partitioning,
     so each ticker is sorted and written by one task into one file. ``preview_ticker`` gives the
-    five newest rows of one ticker, read from that ticker's folder only.
+    five newest rows of one ticker, read from that ticker's folder only (written under
+    ``report_path`` when given).
     """
     bronze = read_layer(spark, bronze_path, BRONZE_SCHEMA)
     write_layer(silver_rows(bronze, spec), silver_path, replace="all")
@@ -43,4 +45,7 @@ def silver_job(
     preview = None
     if preview_ticker is not None:
         preview = latest_bars(read_layer(spark, silver_path, SILVER_SCHEMA, tickers=[preview_ticker]), preview_ticker)
+        if report_path is not None:
+            preview.coalesce(1).write.mode("overwrite").parquet(f"{report_path}/preview")
+            preview = spark.read.parquet(f"{report_path}/preview")
     return SilverRun(silver=silver, preview=preview)

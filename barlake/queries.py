@@ -282,7 +282,8 @@ def bronze_job(spark: SparkSession, folder: str, as_of: date = AS_OF, ingested_a
 def silver_job(spark: SparkSession, folder: str) -> DataFrame:
     """The silver layer computed from the bronze bars, read back."""
     root = work_area(spark, "silver")
-    run = run_silver_job(spark, BarTables(spark, folder).path("bronze_bars"), f"{root}/silver", PREVIEW_TICKER)
+    run = run_silver_job(spark, BarTables(spark, folder).path("bronze_bars"), f"{root}/silver", PREVIEW_TICKER,
+                         report_path=f"{root}/reports")
     return run.silver
 
 

@@ -157,3 +157,20 @@ def test_no_python_udfs_in_silver_plan(spark):
     plan = plan_text(add_indicators(bronze_frame(spark, [1.0, 2.0, 3.0])))
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
 
+
+
+def test_silver_job_preview_and_staging_modes(spark, scratch):
+    from barlake.plans.silver import silver_job
+    from barlake.plans.staging import publish_staging
+
+    bars = bronze_frame(spark, _closes(30), ticker="007").unionByName(bronze_frame(spark, _closes(12), ticker="B"))
+    write_layer(bars, f"{scratch}/bronze")
+    run = silver_job(spark, f"{scratch}/bronze", f"{scratch}/silver", preview_ticker="007", report_path=f"{scratch}/rep")
+    preview = run.preview.orderBy("position").collect()
+    assert [r.position for r in preview] == [1, 2, 3, 4, 5]
+    assert preview[0].Date == max(r.Date for r in bars.where("ticker = '007'").collect())
+    view = publish_staging(spark, f"{scratch}/silver", "stg_test_view")
+    table = publish_staging(spark, f"{scratch}/silver", "stg_test_table", as_table=True)
+    assert view.columns[:3] == ["ticker", "sector", "trade_date"]
+    assert sorted(tuple(r) for r in view.collect()) == sorted(tuple(r) for r in table.collect())
+    assert {r.ticker for r in spark.sql("SELECT DISTINCT ticker FROM stg_test_view").collect()} == {"007", "B"}

@@ -43,3 +43,14 @@ def test_silver_windows_run_on_bounded_chunks(spark):
     windows = re.findall(r"\+- Window \[.*\], \[([^\]]*)\], \[Date", plan)
     assert windows and all("_chunk" in keys or "_bucket" in keys for keys in windows)
     assert "PythonUDF" not in plan
+
+
+def test_merges_read_only_touched_ticker_folders(spark, scratch):
+    from barlake.plans.merge import merge_raw_rows
+    from barlake.sources.layers import read_raw, write_layer
+
+    raw = BarTables(spark, data_folder("sf0.01")).raw
+    write_layer(raw, f"{scratch}/raw")
+    batch = raw.where("Close > 60")
+    plan = plan_text(merge_raw_rows(read_raw(spark, f"{scratch}/raw"), batch), "simple")
+    assert "dynamicpruningexpression(ticker" in plan

@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barlake.functions import is_number, round_half_up, strip_spaces, utc_date
+from barlake.functions import date_lit, is_number, round_half_up, strip_spaces, symbol_to_ticker, utc_date
+from barlake.operators.calendar import weekdays_between
+from barlake.operators.series import over_series
 from barlake.functions.sql import round_half_up_sql
 from barlake.operators.indicators import SILVER_SQL
 from barlake.operators.clean import CLEAN_RAW_SQL
@@ -177,6 +179,53 @@ def late_delivery_profile(feed: DataFrame) -> DataFrame:
     )
 
 
+def trading_gaps(bronze: DataFrame) -> DataFrame:
+    """Per ticker: bars, date span, weekdays without a bar between consecutive bars, longest gap.
+
+    Holidays count as missing weekdays; weekends never do.
+    """
+    def previous_day(frame: DataFrame, partition) -> DataFrame:
+        return frame.withColumn("_prev", F.lag("Date").over(Window.partitionBy(*partition).orderBy("Date")))
+
+    days = over_series(bronze.select("ticker", "Date"), previous_day, 1)
+    gaps = days.withColumn("_gap", F.when(F.col("_prev").isNotNull(), weekdays_between(F.col("_prev"), F.col("Date"))))
+    return gaps.groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("bars"),
+        F.min("Date").alias("first_date"),
+        F.max("Date").alias("last_date"),
+        F.coalesce(F.sum("_gap"), F.lit(0)).cast("bigint").alias("missing_weekdays"),
+        F.coalesce(F.max("_gap"), F.lit(0)).cast("int").alias("longest_gap_weekdays"),
+    )
+
+
+def sector_daily_returns(silver: DataFrame) -> DataFrame:
+    """Per sector and trading day: tickers with a log return, and its mean, least and greatest value."""
+    return silver.groupBy("sector", "Date").agg(
+        F.count("log_return").alias("tickers"),
+        F.avg("log_return").alias("mean_log_return"),
+        F.min("log_return").alias("min_log_return"),
+        F.max("log_return").alias("max_log_return"),
+    )
+
+
+def bar_freshness(universe: DataFrame, bronze: DataFrame, as_of, max_lag_weekdays: int = 5) -> DataFrame:
+    """Per requested symbol: its newest validated bar and how many weekdays it lags ``as_of``.
+
+    ``stale`` is true when the lag exceeds ``max_lag_weekdays`` or the symbol has no bar at all.
+    """
+    newest = bronze.groupBy("ticker").agg(F.max("Date").alias("last_date"))
+    symbols = universe.select("symbol", symbol_to_ticker("symbol").alias("ticker"))
+    lag = weekdays_between(F.col("last_date"), F.date_add(date_lit(as_of), 1))
+    return (
+        symbols.join(newest, "ticker", "left")
+        .withColumn("lag_weekdays", F.when(F.col("last_date").isNotNull(), lag))
+        .select(
+            "symbol", "ticker", "last_date", "lag_weekdays",
+            F.coalesce(F.col("lag_weekdays") > F.lit(max_lag_weekdays), F.lit(True)).alias("stale"),
+        )
+    )
+
+
 # Reference SQL (DuckDB).
 def _r(expr: str, places: int) -> str:
     return round_half_up_sql(expr, places)
@@ -287,3 +336,32 @@ SELECT sector, count(*) AS n,
        quantile_disc("Close", 0.25) AS q25, quantile_disc("Close", 0.5) AS median, quantile_disc("Close", 0.75) AS q75
 FROM bronze_bars WHERE "Close" IS NOT NULL AND NOT isnan("Close") GROUP BY sector
 """
+
+# Brute force: weekdays counted one by one from a generated calendar.
+_WEEKDAYS_BETWEEN_SQL = """len(list_filter(generate_series(CAST({a} AS TIMESTAMP) + INTERVAL 1 DAY,
+    CAST({b} AS TIMESTAMP) - INTERVAL 1 DAY, INTERVAL 1 DAY), lambda d: dayofweek(d) BETWEEN 1 AND 5))"""
+
+TRADING_GAPS_SQL = f"""
+WITH b AS (SELECT ticker, "Date", lag("Date") OVER (PARTITION BY ticker ORDER BY "Date") AS prev FROM bronze_bars),
+g AS (SELECT ticker, "Date", CASE WHEN prev IS NOT NULL THEN {_WEEKDAYS_BETWEEN_SQL.format(a="prev", b='"Date"')} END AS gap FROM b)
+SELECT ticker, count(*) AS bars, min("Date") AS first_date, max("Date") AS last_date,
+       CAST(coalesce(sum(gap), 0) AS BIGINT) AS missing_weekdays, CAST(coalesce(max(gap), 0) AS INTEGER) AS longest_gap_weekdays
+FROM g GROUP BY ticker
+"""
+
+SECTOR_DAILY_RETURNS_SQL = f"""
+WITH silver AS ({SILVER_SQL})
+SELECT sector, "Date", count(log_return) AS tickers, avg(log_return) AS mean_log_return,
+       min(log_return) AS min_log_return, max(log_return) AS max_log_return
+FROM silver GROUP BY sector, "Date"
+"""
+
+BAR_FRESHNESS_SQL = f"""
+WITH newest AS (SELECT ticker, max("Date") AS last_date FROM bronze_bars GROUP BY ticker),
+s AS (SELECT symbol, replace(symbol, '.AX', '') AS ticker FROM symbol_universe),
+j AS (
+  SELECT s.symbol, s.ticker, n.last_date,
+         CASE WHEN n.last_date IS NOT NULL THEN CAST({_WEEKDAYS_BETWEEN_SQL.format(a="n.last_date", b="DATE '2027-01-02'")} AS INTEGER) END AS lag_weekdays
+  FROM s LEFT JOIN newest n ON n.ticker = s.ticker)
+SELECT symbol, ticker, last_date, lag_weekdays, coalesce(lag_weekdays > 5, true) AS stale FROM j
+"""

@@ -261,6 +261,22 @@ def volatility_leaders(spark: SparkSession, folder: str) -> DataFrame:
     return reports.volatility_leaders(_silver(spark, folder))
 
 
+def trading_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ticker of the bronze bars: weekdays without a bar between its first and last bar."""
+    return reports.trading_gaps(BarTables(spark, folder).bronze)
+
+
+def sector_daily_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sector and day: how many tickers moved and their mean, least and greatest log return."""
+    return reports.sector_daily_returns(_silver(spark, folder))
+
+
+def bar_freshness(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+    """Per requested symbol: newest validated bar, its lag in weekdays, and whether it is stale."""
+    t = BarTables(spark, folder)
+    return reports.bar_freshness(t.universe, t.bronze, as_of)
+
+
 # Jobs
 
 def ingest_job(spark: SparkSession, folder: str, start: date = INGEST_START, end: date = INGEST_END) -> DataFrame:

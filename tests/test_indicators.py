@@ -124,3 +124,17 @@ def test_positions_are_dense_per_series(spark):
     for series in pos.values():
         series.sort()
         assert [p for _, p in series] == list(range(len(series)))
+
+
+def test_weekdays_between(spark):
+    from datetime import date as d
+
+    from pyspark.sql import functions as F
+
+    from barlake.operators.calendar import weekdays_between
+
+    pairs = [(d(2024, 1, 5), d(2024, 1, 8), 0), (d(2024, 1, 8), d(2024, 1, 10), 1), (d(2024, 1, 1), d(2024, 1, 15), 9),
+             (d(2024, 1, 6), d(2024, 1, 7), 0), (d(2024, 1, 10), d(2024, 1, 8), 0), (d(1969, 12, 29), d(1970, 1, 9), 8)]
+    df = spark.createDataFrame([(a, b) for a, b, _ in pairs], "a date, b date")
+    got = [r.n for r in df.select(weekdays_between(F.col("a"), F.col("b")).alias("n")).collect()]
+    assert got == [n for _, _, n in pairs]

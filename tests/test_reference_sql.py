@@ -65,12 +65,15 @@ CASES = {
     "gain_loss": (q.gain_loss, indicators.GAIN_LOSS_SQL),
     "rsi_14": (q.rsi_14, indicators.RSI_14_SQL),
     "volatility_30d": (q.volatility_30d, indicators.VOLATILITY_30D_SQL),
+    "trading_gaps": (q.trading_gaps, reports.TRADING_GAPS_SQL),
+    "sector_daily_returns": (q.sector_daily_returns, reports.SECTOR_DAILY_RETURNS_SQL),
+    "bar_freshness": (q.bar_freshness, reports.BAR_FRESHNESS_SQL),
 }
 
 # The odd tables (nulls, repeated rows and keys) for the queries most exposed to them.
 ODD_CASES = (
     "enforce_types", "dedup_max_volume", "dedup_conflicts", "dq_report", "dq_violation_rows",
-    "ingest_job", "feed_revision_audit", "silver_job", "sector_summary", "layer_reconcile",
+    "ingest_job", "feed_revision_audit", "silver_job", "sector_summary", "layer_reconcile", "trading_gaps",
 )
 
 

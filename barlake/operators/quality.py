@@ -66,7 +66,7 @@ def bar_counters(limits: QualityLimits, as_of: date) -> dict[str, Column]:
     }
 
 
-_SUMMED = ("rows", "null_close", "null_volume", "price_range", "high_lt_low", "high_lt_close",
+SUMMED_COUNTERS = ("rows", "null_close", "null_volume", "price_range", "high_lt_low", "high_lt_close",
            "early_dates", "future_dates", "negative_volume")
 
 
@@ -80,7 +80,7 @@ def ticker_counters(clean: DataFrame, limits: QualityLimits = DEFAULT_LIMITS, as
 def totals_from_tickers(per_ticker: DataFrame, limits: QualityLimits = DEFAULT_LIMITS) -> DataFrame:
     """Whole-table counters from the per-ticker table (one row, zeros on empty input)."""
     return per_ticker.agg(
-        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in _SUMMED],
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in SUMMED_COUNTERS],
         F.min("min_date").alias("min_date"),
         F.max("max_date").alias("max_date"),
         F.count_if(F.col("rows") < F.lit(limits.min_rows_per_ticker)).alias("thin_tickers"),
@@ -156,7 +156,7 @@ def quality_report(clean: DataFrame, limits: QualityLimits = DEFAULT_LIMITS, as_
     else:
         counters = bar_counters(limits, as_of)
         totals = clean.agg(
-            *[F.coalesce(counters[c], F.lit(0)).cast("bigint").alias(c) for c in _SUMMED],
+            *[F.coalesce(counters[c], F.lit(0)).cast("bigint").alias(c) for c in SUMMED_COUNTERS],
             counters["min_date"].alias("min_date"),
             counters["max_date"].alias("max_date"),
         )

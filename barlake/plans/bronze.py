@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from barlake.functions import strip_spaces
 from barlake.operators.clean import enforce_types, stamp_lineage
 from barlake.operators.dedup import BEST_BARS_SQL, best_bars_sql, keep_best_bar
-from barlake.operators.quality import _SUMMED, bar_counters, report_from_totals
+from barlake.operators.quality import SUMMED_COUNTERS, bar_counters, report_from_totals
 from barlake.operators.reports import sector_summary
 from barlake.schema import BRONZE_COLUMNS, BRONZE_SCHEMA
 from barlake.settings import BRONZE_SOURCE, DEFAULT_LIMITS, QualityLimits
@@ -47,13 +47,13 @@ def bar_totals(raw: DataFrame, limits: QualityLimits = DEFAULT_LIMITS, as_of: da
     clean = enforce_types(raw.withColumn("_stored_ticker", F.col("ticker")))
     per_stored = clean.groupBy("_stored_ticker").agg(*[e.alias(n) for n, e in counters.items()])
     per_ticker = per_stored.groupBy(strip_spaces("_stored_ticker").alias("ticker")).agg(
-        *[F.sum(c).alias(c) for c in _SUMMED],
+        *[F.sum(c).alias(c) for c in SUMMED_COUNTERS],
         F.min("min_date").alias("min_date"),
         F.max("max_date").alias("max_date"),
         F.count(F.lit(1)).alias("stored_tickers"),
     )
     return per_ticker.agg(
-        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in _SUMMED],
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in SUMMED_COUNTERS],
         F.min("min_date").alias("min_date"),
         F.max("max_date").alias("max_date"),
         F.count_if(F.col("rows") < F.lit(limits.min_rows_per_ticker)).alias("thin_tickers"),

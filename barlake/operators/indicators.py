@@ -34,6 +34,12 @@ ROUNDING = {
 }
 
 
+def round_indicators(df: DataFrame, places: dict[str, int] = ROUNDING) -> DataFrame:
+    """Round the indicator columns present in ``df`` half away from zero (log return 6 places,
+    RSI 2, the others 4). Apply once, after every indicator is computed."""
+    return df.withColumns({c: round_half_up(c, n) for c, n in places.items() if c in df.columns})
+
+
 def series_window(key="ticker", order: str = "Date"):
     """Rows of one series (``key`` is a column name or a list of them) in ``order``."""
     keys = [key] if isinstance(key, str) else list(key)
@@ -168,9 +174,8 @@ def _indicators(bars: DataFrame, spec: IndicatorSpec, key, order: str, close: st
         "rsi_14": _rsi(F.col("_avg_gain"), F.col("_avg_loss")),
         "volatility_30d": F.col("_vol") * F.lit(spec.annualise),
     }
-    if rounded:
-        values = {name: round_half_up(v, ROUNDING[name]) for name, v in values.items()}
-    return second.select(*bars.columns, *[values[name].alias(name) for name in INDICATOR_COLUMNS])
+    out = second.select(*bars.columns, *[values[name].alias(name) for name in INDICATOR_COLUMNS])
+    return round_indicators(out) if rounded else out
 
 
 def add_indicators(bars: DataFrame, spec: IndicatorSpec = DEFAULT_INDICATORS, key: str = "ticker", order: str = "Date",

@@ -174,3 +174,18 @@ def test_silver_job_preview_and_staging_modes(spark, scratch):
     assert view.columns[:3] == ["ticker", "sector", "trade_date"]
     assert sorted(tuple(r) for r in view.collect()) == sorted(tuple(r) for r in table.collect())
     assert {r.ticker for r in spark.sql("SELECT DISTINCT ticker FROM stg_test_view").collect()} == {"007", "B"}
+
+
+def test_command_line_chain(spark, scratch):
+    from barlake.cli import main
+    from tests.reference import data_folder
+
+    folder = data_folder("sf0.001")
+    tables = {n: f"{folder}/{n}.parquet" for n in ("bar_feed", "symbol_universe", "sector_map")}
+    common = ["--feed", tables["bar_feed"], "--universe", tables["symbol_universe"], "--sectors", tables["sector_map"],
+              "--start", "2022-01-01", "--end", "2027-01-01"]
+    main(["ingest", *common, "--raw", f"{scratch}/raw", "--reports", f"{scratch}/rep"], spark)
+    main(["bronze", "--raw", f"{scratch}/raw", "--bronze", f"{scratch}/bronze", "--as-of", "2027-01-01"], spark)
+    main(["silver", "--bronze", f"{scratch}/bronze", "--silver", f"{scratch}/silver", "--preview-ticker", "QZX"], spark)
+    main(["staging", "--silver", f"{scratch}/silver", "--name", "stg_cli"], spark)
+    assert spark.table("stg_cli").count() == read_layer(spark, f"{scratch}/bronze", BRONZE_SCHEMA).count()

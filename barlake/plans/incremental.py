@@ -17,7 +17,7 @@ from barlake.functions import date_lit
 from barlake.operators.indicators import add_indicators
 from barlake.schema import SILVER_COLUMNS, SILVER_SCHEMA
 from barlake.settings import DEFAULT_INDICATORS, IndicatorSpec
-from barlake.sources.layers import append_layer, read_layer, work_area, write_layer
+from barlake.sources.layers import append_layer, empty_folder, read_layer, work_area, write_layer
 
 
 def history_before(bars: DataFrame, since: date, rows: int) -> DataFrame:
@@ -62,4 +62,5 @@ def restate_silver(spark: SparkSession, corrected: DataFrame, silver_path: str,
     touched = kept.join(restated.select("ticker").distinct(), "ticker", "left_semi")
     write_layer(touched.select(*SILVER_COLUMNS).unionByName(restated), stage_path, replace="all")
     write_layer(read_layer(spark, stage_path, SILVER_SCHEMA).select(*SILVER_COLUMNS), silver_path, replace="tickers")
+    empty_folder(spark, stage_path, SILVER_SCHEMA)
     return restated

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from barlake.operators.ingest import feed_to_raw
 from barlake.schema import RAW_SCHEMA
-from barlake.sources.layers import read_layer, read_raw, work_area, write_layer
+from barlake.sources.layers import empty_folder, read_layer, read_raw, work_area, write_layer
 
 RAW_COLUMNS = tuple(f.name for f in RAW_SCHEMA.fields)
 
@@ -50,6 +50,7 @@ def upsert_raw_bars(spark: SparkSession, batch: DataFrame, raw_path: str, stage_
     merged = merge_raw_rows(read_raw(spark, raw_path), batch)
     write_layer(merged, stage_path, replace="all")
     write_layer(read_layer(spark, stage_path, RAW_SCHEMA), raw_path, replace="tickers")
+    empty_folder(spark, stage_path, RAW_SCHEMA)
     return read_raw(spark, raw_path)
 
 

@@ -98,6 +98,11 @@ def layer_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     )
 
 
+def empty_folder(spark: SparkSession, path: str, schema: StructType) -> None:
+    """Replace the contents of a staging folder the calling job wrote with an empty dataset."""
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``)."""
     root = spark.sparkContext.getCheckpointDir()

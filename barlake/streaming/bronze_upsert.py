@@ -27,7 +27,7 @@ def merge_bars(spark: SparkSession, batch: DataFrame, batch_id: int, bronze_path
         touched = stored.join(fresh.select("ticker").distinct(), "ticker", "left_semi")
         return keep_best_bar(touched.unionByName(fresh)).select(*BRONZE_COLUMNS)
 
-    stage_and_publish(spark, rows, f"{stage_root}/batch={batch_id}", bronze_path, BRONZE_SCHEMA)
+    stage_and_publish(spark, rows, stage_root, batch_id, bronze_path, BRONZE_SCHEMA)
 
 
 def start_bronze_upsert(spark: SparkSession, source_path: str, bronze_path: str, checkpoint_path: str,

@@ -1,4 +1,14 @@
-"""Staging and publishing of per-batch layer rewrites."""
+"""Staging and publishing of per-batch layer rewrites.
+
+A batch's rewritten ticker folders are first written to a stage slot, then swapped into the
+target layer with a dynamic overwrite. A one-row marker beside the slot records which batch the
+slot holds. Two slots alternate (Spark only ever replays the latest batch), and a slot is emptied
+once its rows are published, so staging never holds more than two batches.
+
+Replays are safe at every step: if the marker names the replayed batch, its staged rows are
+republished (an emptied slot publishes nothing, because the layer already holds them);
+otherwise the batch is staged afresh.
+"""
 
 from __future__ import annotations
 
@@ -6,9 +16,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
-from barlake.sources.layers import read_layer, write_layer
+from barlake.sources.layers import empty_folder, read_layer, write_layer
 
-_MARKER_SCHEMA = StructType([StructField("staged", LongType(), True)])
+_MARKER_SCHEMA = StructType([StructField("batch_id", LongType(), True)])
 
 
 def _read_or_none(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
@@ -27,20 +37,19 @@ def layer_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFr
     return read_layer(spark, path, schema)
 
 
-def _staged(spark: SparkSession, marker_path: str) -> bool:
+def _staged_batch(spark: SparkSession, marker_path: str) -> int | None:
     marker = _read_or_none(spark, marker_path, _MARKER_SCHEMA)
-    return marker is not None and len(marker.limit(1).collect()) == 1
-
-
-def stage_and_publish(spark: SparkSession, rows_for_batch, stage_path: str, target_path: str, schema: StructType) -> None:
-    """Write a batch's rewritten ticker folders to ``stage_path``, then swap them into the target.
-
-    A one-row marker written after the staged rows records that staging finished. A later attempt
-    of the same batch then republishes the staged rows instead of recomputing them from a
-    half-replaced layer.
-    """
-    marker_path = f"{stage_path}.staged"
-    if not _staged(spark, marker_path):
-        write_layer(rows_for_batch(), stage_path, replace="all")
-        spark.createDataFrame([(1,)], _MARKER_SCHEMA).coalesce(1).write.mode("overwrite").parquet(marker_path)
-    write_layer(read_layer(spark, stage_path, schema), target_path, replace="tickers")
+    rows = [] if marker is None else marker.limit(1).collect()
+    return rows[0].batch_id if rows else None
+
+
+def stage_and_publish(spark: SparkSession, rows_for_batch, stage_root: str, batch_id: int, target_path: str,
+                      schema: StructType) -> None:
+    """Stage the rows ``rows_for_batch()`` builds for ``batch_id``, then publish them into the target."""
+    slot = f"{stage_root}/slot={batch_id % 2}"
+    marker = f"{slot}.batch"
+    if _staged_batch(spark, marker) != batch_id:
+        write_layer(rows_for_batch(), slot, replace="all")
+        spark.createDataFrame([(batch_id,)], _MARKER_SCHEMA).coalesce(1).write.mode("overwrite").parquet(marker)
+    write_layer(read_layer(spark, slot, schema), target_path, replace="tickers")
+    empty_folder(spark, slot, schema)

@@ -49,7 +49,7 @@ def merge_deliveries(spark: SparkSession, batch: DataFrame, batch_id: int, unive
         )
         return latest_deliveries(touched.unionByName(fresh)).select(*_COLUMNS)
 
-    stage_and_publish(spark, rows, f"{stage_root}/batch={batch_id}", raw_path, STREAM_RAW_SCHEMA)
+    stage_and_publish(spark, rows, stage_root, batch_id, raw_path, STREAM_RAW_SCHEMA)
 
 
 def start_feed_ingest(spark: SparkSession, source_path: str, universe: DataFrame, sectors: DataFrame, raw_path: str,

@@ -38,7 +38,7 @@ def merge_indicator_rows(spark: SparkSession, batch: DataFrame, batch_id: int, s
         )
         return before.select(*SILVER_COLUMNS).unionByName(recomputed)
 
-    stage_and_publish(spark, rows, f"{stage_root}/batch={batch_id}", silver_path, SILVER_SCHEMA)
+    stage_and_publish(spark, rows, stage_root, batch_id, silver_path, SILVER_SCHEMA)
 
 
 def start_silver_update(spark: SparkSession, source_path: str, silver_path: str, checkpoint_path: str,

@@ -119,3 +119,15 @@ def test_approx_quartiles_rank_error(spark):
             target = math.ceil(p * n)
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1
+
+
+@pytest.mark.parametrize("name", ("late_delivery_profile", "quality_by_fetch_run", "feed_revision_audit", "lineage_columns"))
+def test_independent_of_session_time_zone(spark, name):
+    query, sql = CASES[name]
+    folder = data_folder("sf0.01")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert compare(query(spark, folder), folder, sql) == []
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)

@@ -89,3 +89,15 @@ def test_silver_stream_with_late_bars(spark, scratch):
     _run(start_silver_update(spark, f"{scratch}/src", f"{scratch}/silver", f"{scratch}/ck", files_per_batch=1))
     got = _canon(read_layer(spark, f"{scratch}/silver", SILVER_SCHEMA).collect())
     assert got == _canon(silver_rows(bars).collect())
+
+
+def test_replays_after_publish_change_nothing(spark, scratch):
+    from barlake.streaming.common import stage_and_publish
+
+    raw = raw_frame(spark, [{"ticker": t, "Date": date(2024, 1, d), "Close": 1.0 + d, "Volume": d}
+                            for t in ("A", "B") for d in range(1, 6)])
+    rows = bronze_rows(raw, RUN)
+    for batch_id in (0, 1, 1, 2, 2):
+        stage_and_publish(spark, lambda: rows, f"{scratch}/stage", batch_id, f"{scratch}/bronze", BRONZE_SCHEMA)
+    assert _canon(read_layer(spark, f"{scratch}/bronze", BRONZE_SCHEMA).collect()) == _canon(rows.collect())
+    assert read_layer(spark, f"{scratch}/stage/slot=0", BRONZE_SCHEMA).count() == 0

@@ -2,14 +2,15 @@
 
 A window partitioned by ticker hands each ticker's whole series to one task; a ticker holding a
 third of all rows would then hold a third of the job. Frames here look back a bounded number of
-rows, so each series can instead be cut into chunks of ``chunk_rows`` consecutive rows, each
+rows, so a long series can instead be cut into chunks of ``chunk_rows`` consecutive rows, each
 chunk also carrying copies of the ``history`` rows just before it. Windows then partition by
 (ticker, chunk), and dropping the copies leaves exactly the values a whole-series window gives.
 
-The position of a row in its series comes from a distributed prefix count: rows per
-(ticker, month) - an aggregate combined map-side - then each month's offset within the ticker
-(a window over the small per-month table), joined back on (ticker, month), so even a hot ticker
-is spread over many tasks while positions are assigned.
+Which series are long is found with a per-ticker count (combined map-side). Only their rows get
+positions, from a distributed prefix count: rows per (ticker, month), each month's offset within
+the ticker (a window over the small per-month table), joined back on (ticker, month), so even a
+hot ticker is spread over many tasks while positions are assigned. Short series - normally all of
+them - go straight to chunk 0, and the windows cost a single shuffle.
 """
 
 from __future__ import annotations
@@ -44,20 +45,30 @@ def with_position(df: DataFrame, key: str = "ticker", order: str = "Date", bucke
 def split_series(df: DataFrame, history: int, chunk_rows: int = DEFAULT_CHUNK_ROWS, key: str = "ticker",
                  order: str = "Date", bucket: Column | None = None) -> DataFrame:
     """Rows tagged with ``_chunk``; the last ``history`` rows of a chunk are repeated in the next
-    one with ``_halo`` true, to serve as its frame history."""
+    one with ``_halo`` true, to serve as its frame history.
+
+    Only series longer than ``chunk_rows`` are positioned and cut; at most
+    ``rows / chunk_rows`` keys can be that long, which bounds the table of long keys that the
+    other rows are checked against. Every other series stays whole in chunk 0.
+    """
     if history >= chunk_rows:
         raise ValueError("chunk_rows must exceed the history a frame needs")
-    positioned = with_position(df, key, order, bucket)
+    long_keys = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > chunk_rows).select(key)
+    short = df.join(long_keys, key, "left_anti").withColumns(
+        {"_chunk": F.lit(0).cast("bigint"), "_halo": F.lit(False)}
+    )
+    positioned = with_position(df.join(long_keys, key, "left_semi"), key, order, bucket)
     pos = F.col("_pos")
     chunk = ((pos - F.pmod(pos, F.lit(chunk_rows))) / F.lit(chunk_rows)).cast("bigint")
     carried = F.pmod(pos, F.lit(chunk_rows)) >= F.lit(chunk_rows - history)
     chunks = F.when(carried, F.array(chunk, chunk + 1)).otherwise(F.array(chunk))
-    return (
+    cut = (
         positioned.withColumn("_home", chunk)
         .withColumn("_chunk", F.explode(chunks))
         .withColumn("_halo", F.col("_chunk") != F.col("_home"))
         .drop("_home", "_pos")
     )
+    return short.unionByName(cut)
 
 
 def over_series(df: DataFrame, compute: Callable[[DataFrame, Sequence[str]], DataFrame], history: int,

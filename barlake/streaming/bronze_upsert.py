@@ -7,8 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from barlake.operators.clean import enforce_types, stamp_lineage
 from barlake.operators.dedup import keep_best_bar
-from barlake.plans.bronze import bronze_rows
 from barlake.schema import BRONZE_COLUMNS, BRONZE_SCHEMA, RAW_SCHEMA
 from barlake.streaming.common import layer_or_empty, stage_and_publish
 
@@ -22,7 +22,7 @@ def merge_bars(spark: SparkSession, batch: DataFrame, batch_id: int, bronze_path
     changes nothing.
     """
     def rows():
-        fresh = bronze_rows(batch, ingested_at)
+        fresh = stamp_lineage(enforce_types(batch), ingested_at).select(*BRONZE_COLUMNS)
         stored = layer_or_empty(spark, bronze_path, BRONZE_SCHEMA)
         touched = stored.join(fresh.select("ticker").distinct(), "ticker", "left_semi")
         return keep_best_bar(touched.unionByName(fresh)).select(*BRONZE_COLUMNS)

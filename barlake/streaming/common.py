@@ -31,10 +31,11 @@ def _read_or_none(spark: SparkSession, path: str, schema: StructType) -> DataFra
 
 
 def layer_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The layer at ``path``, or an empty frame with ``schema`` before its first write."""
-    if _read_or_none(spark, path, schema) is None:
+    """The layer at ``path`` (columns in ``schema`` order), or an empty frame before its first write."""
+    layer = _read_or_none(spark, path, schema)
+    if layer is None:
         return spark.createDataFrame([], schema)
-    return read_layer(spark, path, schema)
+    return layer.select(*schema.fieldNames())
 
 
 def _staged_batch(spark: SparkSession, marker_path: str) -> int | None:

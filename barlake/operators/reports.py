@@ -51,6 +51,7 @@ def sector_ranking(summary: DataFrame, limit: int = 20) -> DataFrame:
     """Sectors by rows descending, then sector ascending with NULL last; the first ``limit``."""
     order = [F.col("rows").desc(), F.col("sector").asc_nulls_last()]
     top = summary.orderBy(*order).limit(limit)
+    # The unpartitioned window numbers at most ``limit`` rows, after the top-k has been taken.
     return top.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"),
         "sector",

@@ -54,3 +54,9 @@ def test_merges_read_only_touched_ticker_folders(spark, scratch):
     batch = raw.where("Close > 60")
     plan = plan_text(merge_raw_rows(read_raw(spark, f"{scratch}/raw"), batch), "simple")
     assert "dynamicpruningexpression(ticker" in plan
+
+
+def test_top_k_limits_groups_before_the_shuffle(spark):
+    for query in (q.latest_bars_per_ticker, q.volatility_leaders):
+        plan = plan_text(query(spark, data_folder("sf0.01")), "simple")
+        assert "WindowGroupLimit" in plan and ", Partial" in plan

@@ -56,16 +56,23 @@ def read_layer_files(spark: SparkSession, root: str, schema: StructType) -> Data
     )
 
 
-def write_layer(df: DataFrame, path: str, replace: str = "all") -> None:
+def write_layer(df: DataFrame, path: str, replace: str = "all", split_large_tickers: bool = False) -> None:
     """Write ``df`` partitioned by ticker, one file per ticker folder.
 
     ``replace="all"`` overwrites the whole layer (tickers absent now disappear);
     ``replace="tickers"`` overwrites only the folders of tickers present in ``df``.
+    ``split_large_tickers=True`` gives up the one-file rule for tickers whose rows outgrow a
+    shuffle partition: the rows are rebalanced by ticker, and adaptive execution splits an
+    oversized ticker over several tasks (and files) instead of one.
     """
     if replace not in ("all", "tickers"):
         raise ValueError("replace must be 'all' or 'tickers'")
+    if split_large_tickers:
+        spread = df.hint("rebalance", PARTITION_COLUMN)
+    else:
+        spread = df.repartition(_write_tasks(df), PARTITION_COLUMN)
     (
-        df.repartition(_write_tasks(df), PARTITION_COLUMN)
+        spread
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static" if replace == "all" else "dynamic")
         .option("maxRecordsPerFile", 0)

@@ -189,3 +189,10 @@ def test_command_line_chain(spark, scratch):
     main(["silver", "--bronze", f"{scratch}/bronze", "--silver", f"{scratch}/silver", "--preview-ticker", "QZX"], spark)
     main(["staging", "--silver", f"{scratch}/silver", "--name", "stg_cli"], spark)
     assert spark.table("stg_cli").count() == read_layer(spark, f"{scratch}/bronze", BRONZE_SCHEMA).count()
+
+
+def test_split_large_tickers_keeps_rows(spark, scratch):
+    bars = bronze_frame(spark, [1.0] * 50, ticker="A").unionByName(bronze_frame(spark, [2.0] * 5, ticker="B"))
+    write_layer(bars, f"{scratch}/layer", split_large_tickers=True)
+    back = read_layer(spark, f"{scratch}/layer", BRONZE_SCHEMA)
+    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in bars.collect())

@@ -78,46 +78,56 @@ def write_audit(spark: SparkSession, folder: str, ingested_at: datetime = RUN_TI
 # Projections and cleaning
 
 def symbol_normalize(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct feed symbols with the ticker each gives (exchange suffix removed)."""
     return ingest.symbol_tickers(BarTables(spark, folder).feed)
 
 
 def trim_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct stored (ticker, sector) label pairs with their space-trimmed forms."""
     return clean.label_pairs(BarTables(spark, folder).raw)
 
 
 def enforce_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw bars cleaned: calendar Date, typed values, trimmed labels, High/Low repaired."""
     return _clean_raw(spark, folder)
 
 
 def repair_high(spark: SparkSession, folder: str) -> DataFrame:
+    """Per raw bar: stored High, High raised to Close where it was below, and whether it changed."""
     return clean.high_repairs(BarTables(spark, folder).raw)
 
 
 def repair_low(spark: SparkSession, folder: str) -> DataFrame:
+    """Per raw bar: stored Low, Low lowered to Close where it was above, and whether it changed."""
     return clean.low_repairs(BarTables(spark, folder).raw)
 
 
 def lineage_columns(spark: SparkSession, folder: str, ingested_at: datetime = RUN_TIME) -> DataFrame:
+    """Cleaned raw bars stamped with the run time and the producing job's name."""
     return clean.stamp_lineage(_clean_raw(spark, folder), ingested_at)
 
 
 def staging_projection(spark: SparkSession, folder: str) -> DataFrame:
+    """Indicator rows over the bronze bars under the sixteen staging column names."""
     return staging_rows(_silver(spark, folder))
 
 
 # Joins with the dimensions
 
 def sector_enrich(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ticker of the feed with its sector, Unknown when the sector map has none."""
     t = BarTables(spark, folder)
     return ingest.feed_sectors(t.feed, t.sectors)
 
 
 def ingest_coverage(spark: SparkSession, folder: str, start: date = INGEST_START, end: date = INGEST_END) -> DataFrame:
+    """Per requested symbol: rows the ingest keeps in range and whether it succeeded."""
     t = BarTables(spark, folder)
     return ingest.ingest_coverage(t.feed, t.universe, start, end)
 
 
 def sector_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Requested symbols per sector label, Unknown included."""
     t = BarTables(spark, folder)
     return ingest.sector_coverage(t.universe, t.sectors)
 
@@ -125,52 +135,64 @@ def sector_coverage(spark: SparkSession, folder: str) -> DataFrame:
 # Aggregations and profiles
 
 def load_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and distinct stored ticker strings of the raw bars."""
     return reports.load_profile(BarTables(spark, folder).raw)
 
 
 def approx_load_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact rows and an approximate distinct-ticker count of the raw bars."""
     return reports.approx_load_profile(BarTables(spark, folder).raw)
 
 
 def dedup_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned raw bars before and after keeping one per (ticker, Date), and rows removed."""
     return dedup.dedup_stats(_clean_raw(spark, folder))
 
 
 def sector_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sector of the validated bars: distinct tickers, rows and mean close."""
     return reports.sector_summary(bronze_rows(BarTables(spark, folder).raw, RUN_TIME))
 
 
 def sector_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """The sector summary ranked by rows, largest first, at most twenty sectors."""
     return reports.sector_ranking(sector_summary(spark, folder))
 
 
 def approx_close_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sector of the bronze bars: numeric closes and approximate quartiles."""
     return reports.approx_close_quantiles(BarTables(spark, folder).bronze)
 
 
 def thin_tickers(spark: SparkSession, folder: str) -> DataFrame:
+    """Tickers of the cleaned raw bars with fewer rows than the minimum, with their span."""
     return quality.thin_tickers(_clean_raw(spark, folder))
 
 
 def dedup_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per (ticker, Date) delivered more than once: how the copies differ, volume ties."""
     return dedup.dedup_conflicts(_clean_raw(spark, folder))
 
 
 def layer_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ticker: trading days in the raw and bronze layers and the days only one has."""
     return reports.layer_reconcile(_clean_raw(spark, folder), BarTables(spark, folder).bronze)
 
 
 def feed_revision_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Bars delivered at several fetch times and how far later deliveries moved the close."""
     return reports.feed_revision_audit(BarTables(spark, folder).feed)
 
 
 def late_delivery_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed rows per lateness bucket (UTC fetch day minus trading day)."""
     return reports.late_delivery_profile(BarTables(spark, folder).feed)
 
 
 # Quality checks
 
 def dq_report(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+    """The ten quality checks over the cleaned raw bars, with the overall verdict."""
     return quality.quality_report(_clean_raw(spark, folder), DEFAULT_LIMITS, as_of)
 
 
@@ -196,20 +218,24 @@ dq_volume_positive = _check("volume_positive")
 
 
 def dq_violation_rows(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+    """Every cleaned raw bar breaking a row-level rule, with the rules it breaks."""
     return quality.violation_rows(_clean_raw(spark, folder), DEFAULT_LIMITS, as_of)
 
 
 def quality_by_ticker(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+    """The row-level check counts of the cleaned raw bars per ticker."""
     return quality.quality_by_ticker(_clean_raw(spark, folder), DEFAULT_LIMITS, as_of)
 
 
 def quality_by_fetch_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing, impossible and out-of-range values per fetch run, as delivered."""
     return quality.quality_by_fetch_run(BarTables(spark, folder).feed)
 
 
 # Deduplication and indicators
 
 def dedup_max_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """One cleaned raw bar per (ticker, Date): highest volume, then the fixed tie-break."""
     return dedup.keep_best_bar(_clean_raw(spark, folder))
 
 
@@ -230,18 +256,21 @@ volatility_30d = _indicator("volatility_30d")
 
 
 def rolling_stddev(spark: SparkSession, folder: str) -> DataFrame:
+    """(ticker, Date, 20-row sample deviation of Close) over the bronze bars."""
     bars = BarTables(spark, folder).bronze.select("ticker", "Date", "Close")
     out = over_series(bars, lambda frame, part: indicators.with_rolling_stddev(frame, 20, "stddev_20", key=part), 19)
     return out.select("ticker", "Date", "stddev_20")
 
 
 def bollinger_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """(ticker, Date, upper band, lower band, width) over the bronze bars."""
     bars = BarTables(spark, folder).bronze.select("ticker", "Date", "Close")
     out = over_series(bars, lambda frame, part: indicators.with_bollinger_bands(frame, key=part), 19)
     return out.select("ticker", "Date", "bb_upper", "bb_lower", "bb_width")
 
 
 def gain_loss(spark: SparkSession, folder: str) -> DataFrame:
+    """(ticker, Date, change, gain, loss) of the close-to-close change over the bronze bars."""
     bars = BarTables(spark, folder).bronze.select("ticker", "Date", "Close")
     out = over_series(bars, lambda frame, part: indicators.with_gain_loss(frame, key=part), 1)
     return out.select("ticker", "Date", "change", "gain", "loss")
@@ -250,14 +279,17 @@ def gain_loss(spark: SparkSession, folder: str) -> DataFrame:
 # Top-k views over the indicators
 
 def latest_bars(spark: SparkSession, folder: str, ticker: str = PREVIEW_TICKER) -> DataFrame:
+    """The five newest indicator rows of one ticker."""
     return reports.latest_bars(_silver(spark, folder), ticker)
 
 
 def latest_bars_per_ticker(spark: SparkSession, folder: str) -> DataFrame:
+    """The five newest indicator rows of every ticker."""
     return reports.latest_bars_per_ticker(_silver(spark, folder))
 
 
 def volatility_leaders(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sector, the ten most volatile tickers on their latest trading day."""
     return reports.volatility_leaders(_silver(spark, folder))
 
 

@@ -74,6 +74,9 @@ CASES = {
 ODD_CASES = (
     "enforce_types", "dedup_max_volume", "dedup_conflicts", "dq_report", "dq_violation_rows",
     "ingest_job", "feed_revision_audit", "silver_job", "sector_summary", "layer_reconcile", "trading_gaps",
+    "repair_high", "repair_low", "trim_labels", "symbol_normalize", "sector_enrich", "sector_coverage",
+    "ingest_coverage", "feed_select", "quality_by_ticker", "quality_by_fetch_run", "thin_tickers",
+    "late_delivery_profile", "load_profile", "dedup_stats", "bar_freshness",
 )
 
 

@@ -25,7 +25,8 @@ def _read_or_none(spark: SparkSession, path: str, schema: StructType) -> DataFra
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+        condition = err.getCondition() if hasattr(err, "getCondition") else None
+        if condition == "PATH_NOT_FOUND" or "PATH_NOT_FOUND" in str(err):
             return None
         raise
 

@@ -196,3 +196,33 @@ def test_split_large_tickers_keeps_rows(spark, scratch):
     write_layer(bars, f"{scratch}/layer", split_large_tickers=True)
     back = read_layer(spark, f"{scratch}/layer", BRONZE_SCHEMA)
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in bars.collect())
+
+
+def test_job_reports_equal_standalone_operators(spark, scratch):
+    from barlake.operators.clean import enforce_types
+    from barlake.operators.dedup import dedup_stats
+    from barlake.operators.quality import quality_report
+    from barlake.operators.reports import load_profile, sector_summary
+    from barlake.plans.bronze import bronze_job, bronze_rows
+    from barlake.plans.ingest import ingest_job
+    from barlake.sources.tables import BarTables
+    from tests.reference import data_folder
+
+    t = BarTables(spark, data_folder("odd"))
+    as_of, run_time = date(2027, 1, 1), datetime(2027, 1, 1, tzinfo=UTC)
+    ingest = ingest_job(spark, t.feed, t.universe, t.sectors, f"{scratch}/raw", date(2022, 1, 1), as_of,
+                        report_path=f"{scratch}/rep")
+    expected_cov = ingest_coverage(t.feed, t.universe, date(2022, 1, 1), as_of)
+    assert sorted(ingest.coverage.collect()) == sorted(expected_cov.collect())
+
+    run = bronze_job(spark, t.path("raw_bars"), f"{scratch}/bronze", as_of=as_of, ingested_at=run_time,
+                     report_path=f"{scratch}/rep2")
+    clean = enforce_types(t.raw)
+
+    def same(a, b):
+        return sorted(repr(tuple(r)) for r in a.collect()) == sorted(repr(tuple(r)) for r in b.collect())
+
+    assert same(run.quality, quality_report(clean, as_of=as_of))
+    assert same(run.load, load_profile(t.raw))
+    assert same(run.dedup, dedup_stats(clean))
+    assert same(run.sectors, sector_summary(bronze_rows(t.raw, run_time)))

@@ -1,10 +1,15 @@
 """Continuous indicators: validated bars streamed into the silver layer, recomputing what they reach.
 
 For every ticker in a batch, the earliest new Date decides what is recomputed: the stored rows
-on or after it (which a late bar can change) plus, as frame history, the stored ticker's last
-``history_rows`` (49) rows before it - the most any indicator looks back. Older rows are copied
-unchanged. Since a bar's indicators depend only on its ticker's previous 49 rows, the result
-equals a full recomputation whatever order the bars arrive in.
+on or after it (which a late bar can change) plus, as frame history, the ticker's last
+``history_rows`` (49) stored rows before it - the most any indicator looks back. Since a bar's
+indicators depend only on its ticker's previous 49 rows, the result equals a full recomputation
+whatever order the bars arrive in.
+
+Tickers whose new bars all come after their stored ones - the day-by-day case - only have the
+new rows appended; a batch costs what it adds, not the ticker's history. Tickers that receive a
+bar older than a stored one have their folder rewritten through a stage slot. A replayed batch
+finds its appended rows stored, treats those tickers as late, and recomputes them: idempotent.
 """
 
 from __future__ import annotations
@@ -16,29 +21,48 @@ from pyspark.sql.streaming import StreamingQuery
 from barlake.operators.indicators import add_indicators
 from barlake.schema import BRONZE_COLUMNS, BRONZE_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
 from barlake.settings import DEFAULT_INDICATORS, IndicatorSpec
+from barlake.sources.layers import append_layer
 from barlake.streaming.common import layer_or_empty, stage_and_publish
 
 
+def _last_rows(rows: DataFrame, n: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("ticker").orderBy(F.col("Date").desc()))
+    return rows.withColumn("_rank", rank).where(F.col("_rank") <= n).drop("_rank")
+
+
+def _recompute(frames: DataFrame, first_new: DataFrame, spec: IndicatorSpec) -> DataFrame:
+    return (
+        add_indicators(frames.select(*BRONZE_COLUMNS), spec)
+        .join(first_new, "ticker")
+        .where(F.col("Date") >= F.col("_from"))
+        .select(*SILVER_COLUMNS)
+    )
+
+
 def merge_indicator_rows(spark: SparkSession, batch: DataFrame, batch_id: int, silver_path: str, stage_root: str,
                          spec: IndicatorSpec = DEFAULT_INDICATORS) -> None:
-    def rows():
-        fresh = batch.select(*BRONZE_COLUMNS)
-        first_new = fresh.groupBy("ticker").agg(F.min("Date").alias("_from"))
-        stored = layer_or_empty(spark, silver_path, SILVER_SCHEMA).join(first_new, "ticker")
-        replaced = stored.join(fresh.select("ticker", "Date"), ["ticker", "Date"], "left_anti")
-        before = replaced.where(F.col("Date") < F.col("_from"))
-        after = replaced.where(F.col("Date") >= F.col("_from")).select(*BRONZE_COLUMNS)
-        rank = F.row_number().over(Window.partitionBy("ticker").orderBy(F.col("Date").desc()))
-        history = before.withColumn("_rank", rank).where(F.col("_rank") <= spec.history_rows).select(*BRONZE_COLUMNS)
-        recomputed = (
-            add_indicators(history.unionByName(after).unionByName(fresh), spec)
-            .join(first_new, "ticker")
-            .where(F.col("Date") >= F.col("_from"))
-            .select(*SILVER_COLUMNS)
-        )
-        return before.select(*SILVER_COLUMNS).unionByName(recomputed)
-
-    stage_and_publish(spark, rows, stage_root, batch_id, silver_path, SILVER_SCHEMA)
+    fresh = batch.select(*BRONZE_COLUMNS)
+    first_new = fresh.groupBy("ticker").agg(F.min("Date").alias("_from"))
+    stored = layer_or_empty(spark, silver_path, SILVER_SCHEMA).join(first_new, "ticker")
+    late = stored.where(F.col("Date") >= F.col("_from")).select("ticker").distinct()
+
+    in_order = first_new.join(late, "ticker", "left_anti")
+    history = _last_rows(stored.join(in_order, "ticker", "left_semi"), spec.history_rows).select(*BRONZE_COLUMNS)
+    arriving = fresh.join(in_order, "ticker", "left_semi")
+    append_layer(_recompute(history.unionByName(arriving), in_order, spec), silver_path)
+    if not late.limit(1).collect():
+        return
+
+    def rewritten():
+        late_from = first_new.join(late, "ticker", "left_semi")
+        kept = stored.join(late, "ticker", "left_semi").join(fresh.select("ticker", "Date"), ["ticker", "Date"], "left_anti")
+        before = kept.where(F.col("Date") < F.col("_from"))
+        after = kept.where(F.col("Date") >= F.col("_from")).select(*BRONZE_COLUMNS)
+        frames = _last_rows(before, spec.history_rows).select(*BRONZE_COLUMNS).unionByName(after).unionByName(
+            fresh.join(late, "ticker", "left_semi"))
+        return before.select(*SILVER_COLUMNS).unionByName(_recompute(frames, late_from, spec))
+
+    stage_and_publish(spark, rewritten, stage_root, batch_id, silver_path, SILVER_SCHEMA)
 
 
 def start_silver_update(spark: SparkSession, source_path: str, silver_path: str, checkpoint_path: str,

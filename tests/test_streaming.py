@@ -101,3 +101,22 @@ def test_replays_after_publish_change_nothing(spark, scratch):
         stage_and_publish(spark, lambda: rows, f"{scratch}/stage", batch_id, f"{scratch}/bronze", BRONZE_SCHEMA)
     assert _canon(read_layer(spark, f"{scratch}/bronze", BRONZE_SCHEMA).collect()) == _canon(rows.collect())
     assert read_layer(spark, f"{scratch}/stage/slot=0", BRONZE_SCHEMA).count() == 0
+
+
+def test_silver_stream_in_order_then_late_then_replay(spark, scratch):
+    from barlake.streaming.silver_update import merge_indicator_rows
+
+    bars = bronze_frame(spark, [10.0 + (i * 5 % 7) for i in range(80)], ticker="A").unionByName(
+        bronze_frame(spark, [20.0 + (i * 3 % 5) for i in range(80)], ticker="B"))
+    days = sorted({r.Date for r in bars.select("Date").collect()})
+    late_day = days[10]
+    chunks = [days[20:50], days[50:], [late_day] + days[:10] + days[11:20]]
+    stage = f"{scratch}/stage"
+    for batch_id, chunk in enumerate([days[:10] + days[11:20]] + chunks[:2]):
+        merge_indicator_rows(spark, bars.where(F.col("Date").isin(chunk)), batch_id, f"{scratch}/silver", stage)
+    files_in_order = read_layer(spark, f"{scratch}/silver", SILVER_SCHEMA).select(F.input_file_name()).distinct().count()
+    assert files_in_order > 2
+    merge_indicator_rows(spark, bars.where(F.col("Date") == F.lit(late_day)), 3, f"{scratch}/silver", stage)
+    merge_indicator_rows(spark, bars.where(F.col("Date") == F.lit(late_day)), 3, f"{scratch}/silver", stage)
+    got = _canon(read_layer(spark, f"{scratch}/silver", SILVER_SCHEMA).collect())
+    assert got == _canon(silver_rows(bars).collect())

@@ -120,3 +120,19 @@ def test_silver_stream_in_order_then_late_then_replay(spark, scratch):
     merge_indicator_rows(spark, bars.where(F.col("Date") == F.lit(late_day)), 3, f"{scratch}/silver", stage)
     got = _canon(read_layer(spark, f"{scratch}/silver", SILVER_SCHEMA).collect())
     assert got == _canon(silver_rows(bars).collect())
+
+
+def test_bronze_stream_appends_new_days_and_rewrites_repeats(spark, scratch):
+    raw = raw_frame(spark, [
+        {"ticker": t, "Date": date(2024, 1, d), "Close": 1.0 + d + k, "Volume": 10 - k}
+        for t in ("A", "B") for d in range(1, 11) for k in (0, 1)
+    ])
+    first = raw.where(F.col("Date") <= F.lit(date(2024, 1, 5)))
+    later = raw.where(F.col("Date") > F.lit(date(2024, 1, 5)))
+    stage = f"{scratch}/stage"
+    merge_bars(spark, first, 0, f"{scratch}/bronze", stage, RUN)
+    merge_bars(spark, later.where(F.col("ticker") == "A"), 1, f"{scratch}/bronze", stage, RUN)
+    merge_bars(spark, later.where(F.col("ticker") == "A"), 1, f"{scratch}/bronze", stage, RUN)
+    merge_bars(spark, raw.where(F.col("ticker") == "B"), 2, f"{scratch}/bronze", stage, RUN)
+    got = _canon(read_layer(spark, f"{scratch}/bronze", BRONZE_SCHEMA).collect())
+    assert got == _canon(bronze_rows(raw, RUN).collect())

@@ -136,3 +136,23 @@ def test_bronze_stream_appends_new_days_and_rewrites_repeats(spark, scratch):
     merge_bars(spark, raw.where(F.col("ticker") == "B"), 2, f"{scratch}/bronze", stage, RUN)
     got = _canon(read_layer(spark, f"{scratch}/bronze", BRONZE_SCHEMA).collect())
     assert got == _canon(bronze_rows(raw, RUN).collect())
+
+
+def test_feed_merge_replay_keeps_repeats_once(spark, scratch):
+    from barlake.streaming.feed_ingest import merge_deliveries
+
+    t1, t2 = datetime(2024, 1, 13, tzinfo=UTC), datetime(2024, 1, 20, tzinfo=UTC)
+    d = datetime(2024, 1, 3)
+    feed = spark.createDataFrame([
+        ("AAA.AX", d, 1.0, 1.0, 1.0, 1.0, 10, 1, t1),
+        ("AAA.AX", d, 2.0, 2.0, 2.0, 2.0, 10, 2, t2),
+        ("AAA.AX", d, 2.0, 2.0, 2.0, 2.0, 10, 2, t2),
+    ], FEED_SCHEMA)
+    universe = spark.createDataFrame([("AAA.AX", None, None, date(2020, 1, 1))], UNIVERSE_SCHEMA)
+    sectors = spark.createDataFrame([("AAA", "Energy")], SECTOR_SCHEMA)
+    args = (universe, sectors, f"{scratch}/raw", f"{scratch}/stage", date(2022, 1, 1), date(2027, 1, 1))
+    merge_deliveries(spark, feed.where(F.col("run_id") == 2), 0, *args)
+    merge_deliveries(spark, feed.where(F.col("run_id") == 2), 0, *args)
+    merge_deliveries(spark, feed.where(F.col("run_id") == 1), 1, *args)
+    rows = read_raw(spark, f"{scratch}/raw").collect()
+    assert [(r.Close, r.sector) for r in rows] == [(2.0, "Energy"), (2.0, "Energy")]

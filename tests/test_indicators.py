@@ -138,3 +138,16 @@ def test_weekdays_between(spark):
     df = spark.createDataFrame([(a, b) for a, b, _ in pairs], "a date, b date")
     got = [r.n for r in df.select(weekdays_between(F.col("a"), F.col("b")).alias("n")).collect()]
     assert got == [n for _, _, n in pairs]
+
+
+def test_single_indicator_helpers_equal_the_combined_pass(spark):
+    from barlake.operators.indicators import with_bollinger_bands, with_log_return, with_rsi, with_sma, with_volatility
+
+    bars = bronze_frame(spark, [10.0 + (i * 7 % 13) * 0.25 for i in range(75)], ticker="A").unionByName(
+        bronze_frame(spark, [3.0, None, 4.0, 0.0, 5.0] * 6, ticker="B"))
+    combined = {(r.ticker, r.Date): r for r in add_indicators(bars).collect()}
+    staged = with_volatility(with_rsi(with_bollinger_bands(with_sma(with_sma(with_log_return(bars), 20), 50))))
+    for r in staged.collect():
+        c = combined[(r.ticker, r.Date)]
+        for name in ("log_return", "sma_20", "sma_50", "bb_upper", "bb_lower", "bb_width", "rsi_14", "volatility_30d"):
+            assert getattr(r, name) == getattr(c, name), name

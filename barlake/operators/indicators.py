@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from barlake.functions import round_half_up
 from barlake.functions.sql import round_half_up_sql
-from barlake.operators.series import DEFAULT_CHUNK_ROWS, over_series
 from barlake.schema import INDICATOR_COLUMNS
 from barlake.settings import DEFAULT_INDICATORS, IndicatorSpec
 
@@ -179,20 +178,12 @@ def _indicators(bars: DataFrame, spec: IndicatorSpec, key, order: str, close: st
 
 
 def add_indicators(bars: DataFrame, spec: IndicatorSpec = DEFAULT_INDICATORS, key: str = "ticker", order: str = "Date",
-                   close: str = "Close", rounded: bool = True, chunk_rows: int | None = DEFAULT_CHUNK_ROWS) -> DataFrame:
-    """All eight silver indicators, exact, over series split into chunks of at most ``chunk_rows``.
+                   close: str = "Close", rounded: bool = True) -> DataFrame:
+    """All eight silver indicators. Both window passes share one shuffle by ticker and one sort.
 
-    Within a chunk the two window passes share one shuffle and one sort; see ``series`` for how
-    chunks keep a hot ticker from landing in a single task.
+    A ticker has one row a day, so its series grows by about 250 rows a year and always fits a task.
     """
-    return over_series(
-        bars,
-        lambda frame, partition: _indicators(frame, spec, partition, order, close, rounded),
-        spec.history_rows,
-        chunk_rows,
-        key,
-        order,
-    )
+    return _indicators(bars, spec, key, order, close, rounded)
 
 
 def indicator_only(bars: DataFrame, name: str, key="ticker", order="Date") -> DataFrame:

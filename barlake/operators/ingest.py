@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -74,8 +74,8 @@ def feed_sectors(feed: DataFrame, sectors: DataFrame, suffix: str = EXCHANGE_SUF
 
 def latest_deliveries(feed: DataFrame, key=("symbol", "Date"), stamp: str = "fetched_at") -> DataFrame:
     """Rows carrying the greatest ``stamp`` of their key; rows tied on it (repeats included) all stay."""
-    latest = feed.groupBy(*key).agg(F.max(stamp).alias("_latest"))
-    return feed.join(latest, list(key)).where(F.col(stamp) == F.col("_latest")).drop("_latest")
+    latest = F.max(stamp).over(Window.partitionBy(*key))
+    return feed.withColumn("_latest", latest).where(F.col(stamp) == F.col("_latest")).drop("_latest")
 
 
 def feed_to_raw(feed: DataFrame, universe: DataFrame, sectors: DataFrame, start, end,

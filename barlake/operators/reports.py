@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from barlake.functions import date_lit, is_number, round_half_up, strip_spaces, symbol_to_ticker, utc_date
 from barlake.operators.calendar import weekdays_between
-from barlake.operators.series import over_series
 from barlake.functions.sql import round_half_up_sql
 from barlake.operators.indicators import SILVER_SQL
 from barlake.operators.clean import CLEAN_RAW_SQL
@@ -185,10 +184,8 @@ def trading_gaps(bronze: DataFrame) -> DataFrame:
 
     Holidays count as missing weekdays; weekends never do.
     """
-    def previous_day(frame: DataFrame, partition) -> DataFrame:
-        return frame.withColumn("_prev", F.lag("Date").over(Window.partitionBy(*partition).orderBy("Date")))
-
-    days = over_series(bronze.select("ticker", "Date"), previous_day, 1)
+    previous = F.lag("Date").over(Window.partitionBy("ticker").orderBy("Date"))
+    days = bronze.select("ticker", "Date", previous.alias("_prev"))
     gaps = days.withColumn("_gap", F.when(F.col("_prev").isNotNull(), weekdays_between(F.col("_prev"), F.col("Date"))))
     return gaps.groupBy("ticker").agg(
         F.count(F.lit(1)).alias("bars"),

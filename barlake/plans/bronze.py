@@ -22,7 +22,7 @@ from barlake.operators.quality import SUMMED_COUNTERS, bar_counters, report_from
 from barlake.operators.reports import sector_summary
 from barlake.schema import BRONZE_COLUMNS, BRONZE_SCHEMA
 from barlake.settings import BRONZE_SOURCE, DEFAULT_LIMITS, QualityLimits
-from barlake.sources.layers import read_layer, read_raw, write_layer
+from barlake.sources.layers import layer_files, read_layer, read_raw, write_layer
 
 
 @dataclass
@@ -32,6 +32,7 @@ class BronzeRun:
     load: DataFrame
     dedup: DataFrame
     sectors: DataFrame
+    files: DataFrame
 
 
 def bronze_rows(raw: DataFrame, ingested_at: datetime | None = None, source: str = BRONZE_SOURCE) -> DataFrame:
@@ -95,7 +96,13 @@ def bronze_job(
         F.sum("rows_before").cast("bigint").alias("rows_before"),
         F.sum("rows_after").cast("bigint").alias("rows_after"),
     ).withColumn("rows_removed", F.col("rows_before") - F.col("rows_after"))
-    return BronzeRun(bronze=bronze, quality=quality, load=load, dedup=dedup, sectors=sector_summary(bronze))
+    files = layer_files(spark, bronze_path, BRONZE_SCHEMA)
+    reports = {"quality": quality, "load": load, "dedup": dedup, "sectors": sector_summary(bronze), "files": files}
+    if report_path is not None:
+        for name, report in reports.items():
+            report.coalesce(1).write.mode("overwrite").parquet(f"{report_path}/{name}")
+            reports[name] = spark.read.parquet(f"{report_path}/{name}")
+    return BronzeRun(bronze=bronze, **reports)
 
 
 # Reference SQL (DuckDB): the bronze rows of the raw bars, stamped with the named queries' run time.

@@ -17,7 +17,7 @@ from barlake.functions import date_lit
 from barlake.operators.indicators import add_indicators
 from barlake.schema import SILVER_COLUMNS, SILVER_SCHEMA
 from barlake.settings import DEFAULT_INDICATORS, IndicatorSpec
-from barlake.sources.layers import append_layer, empty_folder, read_layer, work_area, write_layer
+from barlake.sources.layers import append_layer, finish_publish, publish_tickers, read_layer
 
 
 def history_before(bars: DataFrame, since: date, rows: int) -> DataFrame:
@@ -49,7 +49,7 @@ def extend_silver(spark: SparkSession, bronze: DataFrame, silver_path: str, sinc
 
 
 def restate_silver(spark: SparkSession, corrected: DataFrame, silver_path: str, since: date,
-                   spec: IndicatorSpec = DEFAULT_INDICATORS, stage_path: str | None = None) -> DataFrame:
+                   spec: IndicatorSpec = DEFAULT_INDICATORS) -> DataFrame:
     """Rewrite the silver rows dated on or after ``since`` from the corrected bronze bars.
 
     Rows before ``since`` are copied unchanged; only tickers with rows on or after it are
@@ -57,10 +57,8 @@ def restate_silver(spark: SparkSession, corrected: DataFrame, silver_path: str,
     restated rows.
     """
     restated = silver_since(corrected, since, spec)
-    stage_path = stage_path or work_area(spark, "silver-restate")
+    finish_publish(spark, silver_path, SILVER_SCHEMA)
     kept = read_layer(spark, silver_path, SILVER_SCHEMA).where(F.col("Date") < date_lit(since))
     touched = kept.join(restated.select("ticker").distinct(), "ticker", "left_semi")
-    write_layer(touched.select(*SILVER_COLUMNS).unionByName(restated), stage_path, replace="all")
-    write_layer(read_layer(spark, stage_path, SILVER_SCHEMA).select(*SILVER_COLUMNS), silver_path, replace="tickers")
-    empty_folder(spark, stage_path, SILVER_SCHEMA)
+    publish_tickers(spark, touched.select(*SILVER_COLUMNS).unionByName(restated), silver_path, SILVER_SCHEMA)
     return restated

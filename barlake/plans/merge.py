@@ -1,9 +1,7 @@
 """Landing and merging batches into the ticker-partitioned raw layer.
 
-Only the folders of tickers in the batch are rewritten (dynamic partition overwrite). For a
-merge, the rewritten folders are first staged under the checkpoint folder: the write then reads
-a stable copy instead of the layer it replaces, so a task retried mid-write recomputes from the
-same input.
+Only the folders of tickers in the batch are rewritten. They are staged beside the layer first, so
+that the swap reads a stable copy, and a run stopped in the middle of it is completed by the next.
 """
 
 from __future__ import annotations
@@ -13,7 +11,7 @@ from pyspark.sql import functions as F
 
 from barlake.operators.ingest import feed_to_raw
 from barlake.schema import RAW_SCHEMA
-from barlake.sources.layers import empty_folder, read_layer, read_raw, work_area, write_layer
+from barlake.sources.layers import finish_publish, publish_tickers, read_raw
 
 RAW_COLUMNS = tuple(f.name for f in RAW_SCHEMA.fields)
 
@@ -24,7 +22,8 @@ def land_raw_batch(spark: SparkSession, batch: DataFrame, raw_path: str) -> Data
     Days the batch lacks for a delivered ticker are gone afterwards. Writing the same batch twice
     gives the same layer. Returns the layer read back.
     """
-    write_layer(batch.select(*RAW_COLUMNS), raw_path, replace="tickers")
+    finish_publish(spark, raw_path, RAW_SCHEMA)
+    publish_tickers(spark, batch.select(*RAW_COLUMNS), raw_path, RAW_SCHEMA)
     return read_raw(spark, raw_path)
 
 
@@ -39,18 +38,15 @@ def merge_raw_rows(target: DataFrame, batch: DataFrame, key=("ticker", "Date"))
     return kept.select(*RAW_COLUMNS).unionByName(batch.select(*RAW_COLUMNS))
 
 
-def upsert_raw_bars(spark: SparkSession, batch: DataFrame, raw_path: str, stage_path: str | None = None) -> DataFrame:
+def upsert_raw_bars(spark: SparkSession, batch: DataFrame, raw_path: str) -> DataFrame:
     """Merge ``batch`` into the raw layer at ``raw_path`` in place, by (ticker, Date).
 
     Target rows with a (ticker, Date) of the batch are replaced by the batch rows of that pair;
     other target rows, duplicates included, stay; new pairs are inserted. Applying the same batch
     twice gives the same layer. Returns the layer read back.
     """
-    stage_path = stage_path or work_area(spark, "raw-upsert")
-    merged = merge_raw_rows(read_raw(spark, raw_path), batch)
-    write_layer(merged, stage_path, replace="all")
-    write_layer(read_layer(spark, stage_path, RAW_SCHEMA), raw_path, replace="tickers")
-    empty_folder(spark, stage_path, RAW_SCHEMA)
+    finish_publish(spark, raw_path, RAW_SCHEMA)
+    publish_tickers(spark, merge_raw_rows(read_raw(spark, raw_path), batch), raw_path, RAW_SCHEMA)
     return read_raw(spark, raw_path)
 
 

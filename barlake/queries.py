@@ -13,7 +13,6 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from barlake.operators import clean, dedup, indicators, ingest, quality, reports
-from barlake.operators.series import over_series
 from barlake.plans.bronze import bronze_job as run_bronze_job
 from barlake.plans.bronze import bronze_rows
 from barlake.plans.ingest import ingest_job as run_ingest_job
@@ -258,21 +257,21 @@ volatility_30d = _indicator("volatility_30d")
 def rolling_stddev(spark: SparkSession, folder: str) -> DataFrame:
     """(ticker, Date, 20-row sample deviation of Close) over the bronze bars."""
     bars = BarTables(spark, folder).bronze.select("ticker", "Date", "Close")
-    out = over_series(bars, lambda frame, part: indicators.with_rolling_stddev(frame, 20, "stddev_20", key=part), 19)
+    out = indicators.with_rolling_stddev(bars, 20, "stddev_20")
     return out.select("ticker", "Date", "stddev_20")
 
 
 def bollinger_bands(spark: SparkSession, folder: str) -> DataFrame:
     """(ticker, Date, upper band, lower band, width) over the bronze bars."""
     bars = BarTables(spark, folder).bronze.select("ticker", "Date", "Close")
-    out = over_series(bars, lambda frame, part: indicators.with_bollinger_bands(frame, key=part), 19)
+    out = indicators.with_bollinger_bands(bars)
     return out.select("ticker", "Date", "bb_upper", "bb_lower", "bb_width")
 
 
 def gain_loss(spark: SparkSession, folder: str) -> DataFrame:
     """(ticker, Date, change, gain, loss) of the close-to-close change over the bronze bars."""
     bars = BarTables(spark, folder).bronze.select("ticker", "Date", "Close")
-    out = over_series(bars, lambda frame, part: indicators.with_gain_loss(frame, key=part), 1)
+    out = indicators.with_gain_loss(bars)
     return out.select("ticker", "Date", "change", "gain", "loss")
 
 

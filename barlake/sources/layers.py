@@ -14,9 +14,10 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from barlake.schema import FEED_SCHEMA, RAW_SCHEMA
 
@@ -110,6 +111,44 @@ def empty_folder(spark: SparkSession, path: str, schema: StructType) -> None:
     spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
 
 
+_PENDING_SCHEMA = StructType([StructField("pending", BooleanType(), True)])
+
+
+def _pending(spark: SparkSession, path: str) -> bool:
+    try:
+        rows = spark.read.schema(_PENDING_SCHEMA).parquet(f"{path}.pending/marker").collect()
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return any(row.pending for row in rows)
+
+
+def _mark(spark: SparkSession, path: str, pending: bool) -> None:
+    spark.range(1).select(F.lit(pending).alias("pending")).write.mode("overwrite").parquet(f"{path}.pending/marker")
+
+
+def finish_publish(spark: SparkSession, path: str, schema: StructType) -> None:
+    """Complete a ``publish_tickers`` that was stopped halfway. Call it before reading a layer to change it."""
+    path = path.rstrip("/")
+    if _pending(spark, path):
+        write_layer(read_layer(spark, f"{path}.pending/rows", schema), path, replace="tickers")
+        _mark(spark, path, False)
+
+
+def publish_tickers(spark: SparkSession, df: DataFrame, path: str, schema: StructType) -> None:
+    """Replace the folders of the tickers in ``df``, all or nothing.
+
+    Swapping folders deletes each before its new one is in place. The rows are therefore first written beside the
+    layer, in ``<path>.pending``, and marked; after a stop ``finish_publish`` repeats the swap from there.
+    """
+    path = path.rstrip("/")
+    write_layer(df, f"{path}.pending/rows", replace="all")
+    _mark(spark, path, True)
+    finish_publish(spark, path, schema)
+    empty_folder(spark, f"{path}.pending/rows", schema)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``)."""
     root = spark.sparkContext.getCheckpointDir()

@@ -11,7 +11,7 @@ from barlake.operators.clean import enforce_types, stamp_lineage
 from barlake.operators.dedup import keep_best_bar
 from barlake.schema import BRONZE_COLUMNS, BRONZE_SCHEMA, RAW_SCHEMA
 from barlake.sources.layers import append_layer
-from barlake.streaming.common import layer_or_empty, stage_and_publish
+from barlake.streaming.common import layer_or_empty, republish, stage_and_publish
 
 
 def merge_bars(spark: SparkSession, batch: DataFrame, batch_id: int, bronze_path: str, stage_root: str,
@@ -24,6 +24,8 @@ def merge_bars(spark: SparkSession, batch: DataFrame, batch_id: int, bronze_path
     stored are rewritten through a stage slot. A replayed batch finds its appended days stored,
     so those tickers are rewritten with the same survivors: replaying changes nothing.
     """
+    if republish(spark, stage_root, batch_id, bronze_path, BRONZE_SCHEMA):
+        return
     fresh = stamp_lineage(enforce_types(batch), ingested_at).select(*BRONZE_COLUMNS)
     stored = layer_or_empty(spark, bronze_path, BRONZE_SCHEMA).join(fresh.select("ticker").distinct(), "ticker", "left_semi")
     repeated = stored.select("ticker", "Date").join(fresh.select("ticker", "Date"), ["ticker", "Date"], "left_semi")

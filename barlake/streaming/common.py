@@ -45,6 +45,15 @@ def _staged_batch(spark: SparkSession, marker_path: str) -> int | None:
     return rows[0].batch_id if rows else None
 
 
+def republish(spark: SparkSession, stage_root: str, batch_id: int, target_path: str, schema: StructType) -> bool:
+    """Publish the batch's staged rows again if it was staged before; tells whether it was."""
+    slot = f"{stage_root}/slot={batch_id % 2}"
+    if _staged_batch(spark, f"{slot}.batch") != batch_id:
+        return False
+    write_layer(layer_or_empty(spark, slot, schema), target_path, replace="tickers")
+    return True
+
+
 def stage_and_publish(spark: SparkSession, rows_for_batch, stage_root: str, batch_id: int, target_path: str,
                       schema: StructType) -> None:
     """Stage the rows ``rows_for_batch()`` builds for ``batch_id``, then publish them into the target."""

@@ -22,7 +22,7 @@ from barlake.operators.indicators import add_indicators
 from barlake.schema import BRONZE_COLUMNS, BRONZE_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
 from barlake.settings import DEFAULT_INDICATORS, IndicatorSpec
 from barlake.sources.layers import append_layer
-from barlake.streaming.common import layer_or_empty, stage_and_publish
+from barlake.streaming.common import layer_or_empty, republish, stage_and_publish
 
 
 def _last_rows(rows: DataFrame, n: int) -> DataFrame:
@@ -41,6 +41,8 @@ def _recompute(frames: DataFrame, first_new: DataFrame, spec: IndicatorSpec) ->
 
 def merge_indicator_rows(spark: SparkSession, batch: DataFrame, batch_id: int, silver_path: str, stage_root: str,
                          spec: IndicatorSpec = DEFAULT_INDICATORS) -> None:
+    if republish(spark, stage_root, batch_id, silver_path, SILVER_SCHEMA):
+        return
     fresh = batch.select(*BRONZE_COLUMNS)
     first_new = fresh.groupBy("ticker").agg(F.min("Date").alias("_from"))
     stored = layer_or_empty(spark, silver_path, SILVER_SCHEMA).join(first_new, "ticker")

@@ -5,6 +5,7 @@ import math
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from barlake.operators.indicators import add_indicators, with_gain_loss, with_rolling_stddev
 from tests.bars import bronze_frame
@@ -105,25 +106,10 @@ def test_laws_on_random_series(spark, closes):
     assert prefix == rows[:-1]
 
 
-def test_chunked_series_equal_whole_series(spark):
-    bars = bronze_frame(spark, [10.0 + (i * 7 % 13) for i in range(230)], ticker="HOT").unionByName(
-        bronze_frame(spark, [5.0 + (i % 3) for i in range(70)], ticker="COLD"))
-    whole = sorted(tuple(r) for r in add_indicators(bars, chunk_rows=None).collect())
-    for rows in (50, 61, 100):
-        chunked = sorted(tuple(r) for r in add_indicators(bars, chunk_rows=rows).collect())
-        assert chunked == whole
-
-
-def test_positions_are_dense_per_series(spark):
-    from barlake.operators.series import with_position
-
-    bars = bronze_frame(spark, [1.0] * 100, ticker="A").unionByName(bronze_frame(spark, [1.0] * 40, ticker="B"))
-    pos = {}
-    for r in with_position(bars).collect():
-        pos.setdefault(r.ticker, []).append((r.Date, r._pos))
-    for series in pos.values():
-        series.sort()
-        assert [p for _, p in series] == list(range(len(series)))
+def test_rows_without_a_date_survive(spark):
+    bars = bronze_frame(spark, [10.0, 11.0, 12.0])
+    undated = bars.limit(1).withColumn("Date", F.lit(None).cast("date"))
+    assert add_indicators(bars.unionByName(undated)).count() == 4
 
 
 def test_weekdays_between(spark):

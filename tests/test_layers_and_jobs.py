@@ -11,7 +11,9 @@ from barlake.plans.merge import land_raw_batch, upsert_raw_bars
 from barlake.plans.silver import silver_rows
 from barlake.schema import BRONZE_SCHEMA, FEED_SCHEMA, SECTOR_SCHEMA, SILVER_SCHEMA, UNIVERSE_SCHEMA
 from barlake.sources.layers import layer_files, read_layer, read_raw, write_layer
+from barlake.sources.tables import BarTables
 from tests.bars import bronze_frame, plan_text, raw_frame
+from tests.reference import data_folder
 
 UTC = timezone.utc
 
@@ -226,3 +228,36 @@ def test_job_reports_equal_standalone_operators(spark, scratch):
     assert same(run.load, load_profile(t.raw))
     assert same(run.dedup, dedup_stats(clean))
     assert same(run.sectors, sector_summary(bronze_rows(t.raw, run_time)))
+
+
+def test_interrupted_upsert_is_completed_by_the_next(spark, scratch):
+    from barlake.plans.merge import merge_raw_rows, upsert_raw_bars
+    from barlake.schema import RAW_SCHEMA
+    from barlake.sources import layers
+
+    raw = BarTables(spark, data_folder("sf0.001")).raw
+    path = f"{scratch}/raw"
+    write_layer(raw, path)
+    batch = raw.limit(3)
+    expected = sorted(map(str, merge_raw_rows(raw, batch).collect()))
+    touched = [r.ticker for r in batch.select("ticker").distinct().collect()]
+    # The state after a stop in the middle of the swap: rows staged and marked, the old folders gone.
+    write_layer(merge_raw_rows(layers.read_raw(spark, path), batch), f"{path}.pending/rows")
+    layers._mark(spark, path, True)
+    write_layer(layers.read_raw(spark, path).where(~F.col("ticker").isin(touched)), f"{scratch}/rest")
+    write_layer(layers.read_layer(spark, f"{scratch}/rest", RAW_SCHEMA), path)
+    upserted = upsert_raw_bars(spark, batch, path)
+    assert sorted(map(str, upserted.where(F.col("ticker").isin(touched)).collect())) == expected
+
+
+def test_bronze_job_keeps_every_report(spark, scratch):
+    from barlake.plans.bronze import bronze_job
+
+    raw = BarTables(spark, data_folder("sf0.001")).raw
+    write_layer(raw, f"{scratch}/raw")
+    bronze_job(spark, f"{scratch}/raw", f"{scratch}/bronze", report_path=f"{scratch}/reports")
+    saved = {name: spark.read.parquet(f"{scratch}/reports/{name}") for name in ("quality", "load", "dedup", "sectors", "files")}
+    assert saved["quality"].count() >= 10
+    assert saved["load"].first()["rows"] == raw.count()
+    assert saved["dedup"].first()["rows_removed"] > 0
+    assert saved["files"].where("files != 1").count() == 0

@@ -36,15 +36,19 @@ def test_feed_range_is_pushed_down(spark):
     assert "GreaterThanOrEqual(Date,2022-01-01T00:00)" in plan and "LessThan(Date,2027-01-01T00:00)" in plan
 
 
-def test_silver_windows_run_on_bounded_chunks(spark):
-    import re
-
+def test_silver_takes_one_scan_and_one_shuffle(spark):
     plan = plan_text(q.staging_projection(spark, data_folder("sf0.01")), "simple")
-    windows = re.findall(r"\+- Window \[.*\], \[([^\]]*)\], \[Date", plan)
-    assert windows and all("_chunk" in keys or "_bucket" in keys for keys in windows)
+    assert plan.count("FileScan parquet") == 1 and plan.count("Exchange hashpartitioning(ticker") == 1
     assert "PythonUDF" not in plan
 
 
+def test_latest_deliveries_scan_the_feed_once(spark):
+    from barlake.operators.ingest import latest_deliveries
+
+    plan = plan_text(latest_deliveries(BarTables(spark, data_folder("sf0.01")).feed), "simple")
+    assert plan.count("FileScan parquet") == 1
+
+
 def test_merges_read_only_touched_ticker_folders(spark, scratch):
     from barlake.plans.merge import merge_raw_rows
     from barlake.sources.layers import read_raw, write_layer

@@ -1,13 +1,14 @@
 """Exact BM25 search for many queries, over shards with block-max pruning.
 
-Documents are dealt to shards of bounded size. A task indexes one shard: its postings, and for each term
-the greatest weight in every block of documents. For a query, the sum of these bounds what a block can score, so blocks
-are scored from the most promising one on until no other can reach the results found so far. All
+Documents are dealt to shards of bounded size. A task indexes one shard: its postings, and for each common term
+the greatest weight in every block of documents. With the postings of a query's rare terms, these bound what a block can
+score, so the most promising blocks are scored first and then only those that can reach the results found so far. All
 shards score with the statistics of the whole corpus, so merging their best results is exact.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +21,14 @@ from barlake.llm.words import word_hashes
 
 K1, B = 1.2, 0.75
 BLOCK = 64
-FIRST_BLOCKS = 4
+#: Terms of a shard whose weights are kept as a matrix.
+COMMON = 1024
+#: A query's most promising blocks are scored first, up to these ranks, to find out what the others have to reach.
+FIRST_BLOCKS = (2, 16)
+#: Queries answered together.
+TOGETHER = 128
+#: Relative rounding error allowed for when bounds and scores are compared.
+SLACK = 1e-9
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -35,10 +43,14 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class _Shard:
-    """Postings of one shard, sorted by term and document, and their greatest weight per term and block."""
+    """Index of one shard: weights of its commonest terms as a matrix, of all others as postings.
+
+    Documents are ordered by which of the commonest terms they hold. Those of one language or kind then
+    share blocks, and the greatest weight of a term in a block says more about each document in it.
+    """
 
     def __init__(self, ids: list[int], texts: list[bytes], mean_length: float):
-        self.ids, keys, times, lengths = np.array(ids), [], [], []
+        keys, times, lengths = [], [], []
         for at in range(0, len(texts), 256):
             words, bounds = word_hashes(texts[at : at + 256])
             lengths.append(np.diff(bounds))
@@ -47,45 +59,69 @@ class _Shard:
                 keys.append((found, np.full(len(found), at + k, np.int32)))
                 times.append(n)
         terms, docs = (np.concatenate([k[i] for k in keys]) for i in (0, 1))
-        order = np.lexsort((docs, terms))
-        terms, self.docs, n = terms[order], docs[order], np.concatenate(times)[order]
-        length = np.concatenate(lengths)[self.docs]
-        self.weights = n * (K1 + 1) / (n + K1 * (1 - B + B * length / mean_length))
-        new_term = np.concatenate(([True], terms[1:] != terms[:-1])) if len(terms) else np.empty(0, bool)
-        new_block = new_term | np.concatenate(([True], np.diff(self.docs // BLOCK) != 0))[: len(terms)]
-        self.starts = np.flatnonzero(new_block)
-        self.ends = np.append(self.starts[1:], len(terms))
-        self.blocks = self.docs[self.starts] // BLOCK
-        self.most = np.maximum.reduceat(self.weights, self.starts) if len(terms) else self.weights
-        self.terms = terms[new_term]
-        self.first = np.append(np.searchsorted(self.starts, np.flatnonzero(new_term)), len(self.starts))
-
-    def best(self, query: int, terms: np.ndarray, idf: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
-        known = self.terms[at] == terms
-        at, idf = at[known], idf[known]
-        counts = self.first[at + 1] - self.first[at]
-        entries = np.repeat(self.first[at] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-        factor = np.repeat(idf, counts)
-        bounds = np.bincount(self.blocks[entries], factor * self.most[entries], len(self.ids) // BLOCK + 1)
-        order = np.argsort(-bounds, kind="stable")
-        scores, at, step, threshold = np.zeros(len(self.ids)), 0, FIRST_BLOCKS, 0.0
-        while at < len(order) and bounds[order[at]] > 0 and bounds[order[at]] >= threshold * (1 - 1e-9):
-            chosen = np.zeros(len(bounds), bool)
-            chosen[order[at : at + step]] = True
-            some = np.flatnonzero(chosen[self.blocks[entries]])
-            sizes = self.ends[entries[some]] - self.starts[entries[some]]
-            postings = np.repeat(self.starts[entries[some]] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-            scores += np.bincount(self.docs[postings], np.repeat(factor[some], sizes) * self.weights[postings], len(scores))
-            scores[self.ids == query] = 0
-            threshold = np.partition(scores, -k)[-k] if len(scores) > k else 0.0
-            at, step = at + step, step * 2
-        found = np.flatnonzero((scores > 0) & (scores >= threshold))
-        found = found[np.lexsort((self.ids[found], -scores[found]))][:k]
-        return self.ids[found], scores[found]
-
-
-def search(documents: DataFrame, is_query, k: int = 10, shard_rows: int = 16_384) -> DataFrame:
+        order = np.argsort(terms, kind="stable")
+        terms, docs, n = terms[order], docs[order], np.concatenate(times)[order]
+        length = np.concatenate(lengths)[docs]
+        weights = n * (K1 + 1) / (n + K1 * (1 - B + B * length / mean_length))
+        self.terms, self.starts, self.counts = np.unique(terms, return_index=True, return_counts=True)
+        commonest = np.argsort(-self.counts, kind="stable")[:COMMON]
+        self.column = np.full(len(self.terms), -1)
+        self.column[commonest] = np.arange(len(commonest))
+
+        column = np.repeat(self.column, self.counts)
+        common = column >= 0
+        held = np.zeros((len(ids), 32), bool)
+        first = (column >= 0) & (column < 32)
+        held[docs[first], column[first]] = True
+        order = np.lexsort(held.T[::-1])
+        place = np.empty(len(ids), np.int64)
+        place[order] = np.arange(len(ids))
+        self.ids, self.docs, self.weights = np.array(ids)[order], place[docs], weights
+        self.matrix = np.zeros((-(-len(ids) // BLOCK) * BLOCK, len(commonest)))
+        self.matrix[self.docs[common], column[common]] = weights[common]
+        self.most = self.matrix.reshape(-1, BLOCK, len(commonest)).max(1)
+
+    def best(self, queries: list[tuple[int, np.ndarray, np.ndarray]], k: int) -> Iterator[tuple[int, int, float]]:
+        """`query`, document and score of the `k` best documents of each query, given as its id, terms and their idf."""
+        scores, factors, rare = np.zeros((len(queries), len(self.matrix))), np.zeros((len(queries), self.matrix.shape[1])), []
+        for q, (own, terms, idf) in enumerate(queries):
+            at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
+            column = np.where(self.terms[at] == terms, self.column[at], -2)
+            factors[q, column[column >= 0]] = idf[column >= 0]
+            listed = np.flatnonzero(column == -1)
+            sizes = self.counts[at[listed]]
+            postings = np.repeat(self.starts[at[listed]] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+            term = np.repeat(listed, sizes)
+            scores[q] = np.bincount(self.docs[postings], idf[term] * self.weights[postings], scores.shape[1])
+            scores[q, np.flatnonzero(self.ids == own)] = -np.inf
+            rare.append((column, postings, term))
+        bounds = scores.reshape(len(queries), -1, BLOCK).max(2) + factors @ self.most.T
+        rank = np.argsort(np.argsort(-bounds, axis=1, kind="stable"), axis=1)
+        threshold, start = np.zeros(len(queries)), 0
+        for stop in (*FIRST_BLOCKS, bounds.shape[1]):
+            open_blocks = (rank >= start) & (rank < stop) & (bounds >= threshold[:, None] * (1 - SLACK))
+            for block in np.flatnonzero(open_blocks.any(0)):
+                asking, part = np.flatnonzero(open_blocks[:, block]), slice(block * BLOCK, (block + 1) * BLOCK)
+                scores[asking, part] += factors[asking] @ self.matrix[part].T
+            if scores.shape[1] > k:
+                threshold = np.maximum(np.partition(scores, -k, axis=1)[:, -k], 0)
+            start = stop
+        for q, (own, terms, idf) in enumerate(queries):
+            found = np.flatnonzero((scores[q] > 0) & (scores[q] >= threshold[q] * (1 - SLACK)))
+            # Summed again in the order of the query's terms, so that copies tie exactly, also across shards.
+            column, postings, term = rare[q]
+            parts = np.zeros((len(found), len(terms)))
+            parts[:, column >= 0] = self.matrix[np.ix_(found, column[column >= 0])]
+            row = np.full(scores.shape[1], -1)
+            row[found] = np.arange(len(found))
+            row = row[self.docs[postings]]
+            parts[row[row >= 0], term[row >= 0]] = self.weights[postings[row >= 0]]
+            exact = (parts * idf).sum(1)
+            for i in np.lexsort((self.ids[found], -exact))[:k]:
+                yield own, int(self.ids[found[i]]), float(exact[i])
+
+
+def search(documents: DataFrame, is_query, k: int = 10, shard_rows: int = 16_384, shard_words: int = 12_000_000) -> DataFrame:
     """`query_id`, `rank`, `doc_id`, `score`: for each row where `is_query` holds, the `k` best other documents.
 
     The whole text of a row is its query, each different word counting once. Ties go to the lower `doc_id`. Only documents that share
@@ -94,7 +130,7 @@ def search(documents: DataFrame, is_query, k: int = 10, shard_rows: int = 16_384
     rows = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").alias("id"), F.col("text").cast("binary").alias("text"), is_query.alias("asks")).dropDuplicates(["id"])
     terms = stage(rows.select("id", "text").mapInArrow(_count_terms, "id long, length long, terms array<long>"))
     size = terms.agg(F.count("*").alias("n"), F.avg("length").alias("mean")).first()
-    shards = max(1, -(-size["n"] // shard_rows))
+    shards = max(1, -(-size["n"] // shard_rows), math.ceil(size["n"] * (size["mean"] or 0) / shard_words))
     frequency = terms.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("df")).where("df > 1")
     asked = terms.join(rows.where("asks").select("id"), "id", "left_semi").select("id", F.explode("terms").alias("term"))
     idf = F.log1p((F.lit(size["n"]) - F.col("df") + 0.5) / (F.col("df") + 0.5))
@@ -106,7 +142,7 @@ def search(documents: DataFrame, is_query, k: int = 10, shard_rows: int = 16_384
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows come by shard, its documents before the queries."""
-        current, ids, texts, index = None, [], [], None
+        current, ids, texts, index, queries = None, [], [], None, []
         for batch in batches:
             out = []
             shard_of, part_of, id_of = (batch.column(c).to_numpy() for c in range(3))
@@ -120,9 +156,11 @@ def search(documents: DataFrame, is_query, k: int = 10, shard_rows: int = 16_384
                     index = index or _Shard(ids, texts, mean)
                     texts = []
                     wanted = batch.column(4)[row].values
-                    if len(index.terms):
-                        found = index.best(id_of[row], wanted.field("term").to_numpy().view(np.uint64), wanted.field("idf").to_numpy(), k)
-                        out += [(id_of[row], d, s) for d, s in zip(*found)]
+                    queries.append((id_of[row], wanted.field("term").to_numpy().view(np.uint64), wanted.field("idf").to_numpy()))
+                last = row + 1 == batch.num_rows or shard_of[row + 1] != current
+                if queries and (last or len(queries) == TOGETHER):
+                    out += index.best(queries, k) if len(index.terms) else []
+                    queries = []
             yield pa.RecordBatch.from_arrays([pa.array([o[c] for o in out], t) for c, t in enumerate((pa.int64(), pa.int64(), pa.float64()))], names=["query_id", "doc_id", "score"])
 
     sorted_rows = dealt.repartition(shards, "shard").sortWithinPartitions("shard", "part", "id")

@@ -6,7 +6,7 @@ setting are the ones ``spark-submit`` (or the cluster defaults) provide; nothing
     python -m barlake ingest  --feed F --universe U --sectors S --raw R [--start D] [--end D] [--reports P]
     python -m barlake bronze  --raw R --bronze B [--as-of D] [--reports P]
     python -m barlake silver  --bronze B --silver S [--preview-ticker T] [--reports P]
-    python -m barlake staging --silver S [--name stg_silver] [--table]
+    python -m barlake staging --silver S [--name stg_silver]
     python -m barlake refresh --feed F --universe U --sectors S --root R [--start D] [--end D] [--as-of D]
 """
 
@@ -59,10 +59,9 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--preview-ticker", default=None)
     p.add_argument("--reports", default=None)
 
-    p = jobs.add_parser("staging", help="publish the silver layer as the staging model")
+    p = jobs.add_parser("staging", help="store the silver layer as the staging table")
     p.add_argument("--silver", required=True)
     p.add_argument("--name", default=STAGING_VIEW)
-    p.add_argument("--table", action="store_true", help="materialise as a catalog table, not a view")
 
     p = jobs.add_parser("refresh", help="ingest, bronze, silver and staging in order")
     feed_args(p)
@@ -92,7 +91,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> No
         if run.preview is not None:
             run.preview.orderBy("position").show(truncate=False)
     elif args.job == "staging":
-        publish_staging(spark, args.silver, args.name, as_table=args.table).printSchema()
+        publish_staging(spark, args.silver, args.name, as_table=True).printSchema()
     elif args.job == "refresh":
         run = full_refresh(spark, feed, universe, sectors, args.root, args.start, args.end, as_of=args.as_of)
         run.quality.show(truncate=False)

@@ -19,8 +19,8 @@ def publish_staging(spark: SparkSession, silver_path: str, name: str = STAGING_V
     """Publish the silver layer's files as the staging model ``name``.
 
     Every data file under the layer is read with ticker taken from its folder name as a string.
-    By default the model is a view (re-reading the files on every query); ``as_table=True``
-    materialises it as a catalog table instead.
+    By default the model is a view of the current session over the files that the layer holds now: publish it again
+    after the layer is rewritten. ``as_table=True`` stores it as a catalog table, which outlasts both.
     """
     rows = staging_rows(read_layer_files(spark, silver_path, SILVER_SCHEMA))
     if as_table:

@@ -12,11 +12,13 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barlake.operators import clean, dedup, indicators, ingest, quality, reports
+from barlake.operators import analytics, clean, dedup, indicators, ingest, quality, reports
 from barlake.plans.bronze import bronze_job as run_bronze_job
 from barlake.plans.bronze import bronze_rows
+from barlake.plans.gold import gold_job as run_gold_job
 from barlake.plans.ingest import ingest_job as run_ingest_job
 from barlake.plans.refresh import full_refresh as run_full_refresh
+from barlake.plans.run_report import run_report as run_reported_jobs
 from barlake.plans.silver import silver_job as run_silver_job
 from barlake.plans.silver import silver_rows
 from barlake.plans.staging import publish_staging, staging_rows
@@ -43,8 +45,10 @@ def _silver(spark: SparkSession, folder: str) -> DataFrame:
 # Scans and sinks
 
 def raw_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw bars exactly as stored, read with the fixed raw schema."""
-    return read_raw(spark, BarTables(spark, folder).path("raw_bars"))
+    """Raw bars exactly as stored, read with the fixed raw schema; their load profile is saved."""
+    raw = read_raw(spark, BarTables(spark, folder).path("raw_bars"))
+    reports.load_profile(raw).write.parquet(f"{work_area(spark, 'raw-scan')}/load")
+    return raw
 
 
 def feed_select(spark: SparkSession, folder: str, start: date = INGEST_START, end: date = INGEST_END) -> DataFrame:
@@ -278,8 +282,9 @@ def gain_loss(spark: SparkSession, folder: str) -> DataFrame:
 # Top-k views over the indicators
 
 def latest_bars(spark: SparkSession, folder: str, ticker: str = PREVIEW_TICKER) -> DataFrame:
-    """The five newest indicator rows of one ticker."""
-    return reports.latest_bars(_silver(spark, folder), ticker)
+    """The five newest indicator rows of one ticker, from its folder of a written silver layer."""
+    path = f"{work_area(spark, 'latest-bars')}/silver"
+    return run_silver_job(spark, BarTables(spark, folder).path("bronze_bars"), path, ticker).preview
 
 
 def latest_bars_per_ticker(spark: SparkSession, folder: str) -> DataFrame:
@@ -302,6 +307,16 @@ def sector_daily_returns(spark: SparkSession, folder: str) -> DataFrame:
     return reports.sector_daily_returns(_silver(spark, folder))
 
 
+def range_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ticker of the bronze bars: the spread of its daily range relative to the close."""
+    return analytics.range_profile(BarTables(spark, folder).bronze)
+
+
+def ticker_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ticker: how it moves with the market, and its worst fall from a peak."""
+    return analytics.ticker_risk(_silver(spark, folder))
+
+
 def bar_freshness(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Per requested symbol: newest validated bar, its lag in weekdays, and whether it is stale."""
     t = BarTables(spark, folder)
@@ -341,6 +356,16 @@ def staging_view(spark: SparkSession, folder: str) -> DataFrame:
     return publish_staging(spark, f"{root}/silver")
 
 
+def gold_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly bars, returns and closing indicators per ticker, stored from the staging model."""
+    return run_gold_job(staging_view(spark, folder), f"{work_area(spark, 'gold')}/monthly")
+
+
+def run_report(spark: SparkSession, folder: str, as_of: date = AS_OF, ingested_at: datetime = RUN_TIME) -> DataFrame:
+    """What the bronze and silver jobs read, removed, checked and wrote, one row per job."""
+    return run_reported_jobs(spark, BarTables(spark, folder).path("raw_bars"), work_area(spark, "run-report"), as_of, ingested_at)
+
+
 def full_refresh(spark: SparkSession, folder: str, as_of: date = AS_OF, ingested_at: datetime = RUN_TIME) -> DataFrame:
     """The staging model after ingest, bronze, silver and staging, each through its layer."""
     t = BarTables(spark, folder)

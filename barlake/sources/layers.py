@@ -30,16 +30,34 @@ def read_raw(spark: SparkSession, path: str) -> DataFrame:
     A file lacking a column yields NULL in it; a column of another physical type fails the read.
     Works for flat files holding a ticker column and for ticker-partitioned folders alike.
     """
+    _require_stored_types(spark, path, RAW_SCHEMA)
     return spark.read.schema(RAW_SCHEMA).option("mergeSchema", "false").parquet(path).select(*RAW_SCHEMA.fieldNames())
 
 
+def _require_stored_types(spark: SparkSession, path: str, schema: StructType) -> None:
+    """Raise if a file stores a column in another type: Spark would widen a smaller one without a word.
+
+    Only the footers are read, in parallel; files that differ among themselves already fail to merge.
+    """
+    try:
+        stored = spark.read.option("recursiveFileLookup", "true").option("mergeSchema", "true").parquet(path).schema
+    except AnalysisException as err:
+        if err.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return
+    wanted = {f.name: f.dataType for f in schema}
+    wrong = [f"{f.name} is {f.dataType.simpleString()}" for f in stored if f.name in wanted and f.dataType != wanted[f.name]]
+    if wrong:
+        raise TypeError(f"{path} does not have the expected column types: {', '.join(wrong)}")
+
+
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """Feed deliveries with the fixed feed schema."""
     return spark.read.schema(FEED_SCHEMA).option("mergeSchema", "false").parquet(path)
 
 
 def read_layer(spark: SparkSession, path: str, schema: StructType, tickers: Iterable[str] | None = None) -> DataFrame:
-    """A ticker-partitioned layer; with ``tickers``, only those folders are listed and read."""
+    """A ticker-partitioned layer; with ``tickers``, only those folders are read."""
     df = spark.read.schema(schema).option("mergeSchema", "false").parquet(path).select(*schema.fieldNames())
     if tickers is not None:
         df = df.where(F.col(PARTITION_COLUMN).isin(list(tickers)))

@@ -5,7 +5,7 @@ import math
 import pytest
 
 from barlake import queries as q
-from barlake.operators import clean, dedup, indicators, ingest, quality, reports
+from barlake.operators import analytics, clean, dedup, indicators, ingest, quality, reports
 from barlake.plans import bronze, refresh
 from tests.reference import compare, data_folder
 
@@ -68,6 +68,8 @@ CASES = {
     "trading_gaps": (q.trading_gaps, reports.TRADING_GAPS_SQL),
     "sector_daily_returns": (q.sector_daily_returns, reports.SECTOR_DAILY_RETURNS_SQL),
     "bar_freshness": (q.bar_freshness, reports.BAR_FRESHNESS_SQL),
+    "range_profile": (q.range_profile, analytics.RANGE_PROFILE_SQL),
+    "ticker_risk": (q.ticker_risk, analytics.TICKER_RISK_SQL),
 }
 
 # The odd tables (nulls, repeated rows and keys) for the queries most exposed to them.

@@ -126,15 +126,17 @@ def search(documents: DataFrame, is_query, k: int = 10, shard_rows: int = 16_384
 
     The whole text of a row is its query, each different word counting once. Ties go to the lower `doc_id`. Only documents that share
     a word with the query are results. Rows without `doc_id` are left out, and a null text has no words.
+    `doc_id` should be unique. Of rows that repeat one, the first text in byte order is searched, the words of all are asked,
+    and each counts in the statistics.
     """
-    rows = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").alias("id"), F.col("text").cast("binary").alias("text"), is_query.alias("asks")).dropDuplicates(["id"])
+    rows = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").alias("id"), F.col("text").cast("binary").alias("text"), is_query.alias("asks"))
     terms = stage(rows.select("id", "text").mapInArrow(_count_terms, "id long, length long, terms array<long>"))
     size = terms.agg(F.count("*").alias("n"), F.avg("length").alias("mean")).first()
     shards = max(1, -(-size["n"] // shard_rows), math.ceil(size["n"] * (size["mean"] or 0) / shard_words))
     frequency = terms.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("df")).where("df > 1")
     asked = terms.join(rows.where("asks").select("id"), "id", "left_semi").select("id", F.explode("terms").alias("term"))
     idf = F.log1p((F.lit(size["n"]) - F.col("df") + 0.5) / (F.col("df") + 0.5))
-    queries = stage(asked.join(frequency, "term").groupBy("id").agg(F.collect_list(F.struct("term", idf.alias("idf"))).alias("terms")))
+    queries = stage(asked.join(frequency, "term").groupBy("id").agg(F.array_sort(F.collect_set(F.struct("term", idf.alias("idf")))).alias("terms")))
     no_terms, mean = F.lit(None).cast("array<struct<term:long,idf:double>>"), size["mean"] or 1.0
     dealt = rows.select(F.pmod(F.xxhash64("id"), F.lit(shards)).alias("shard"), F.lit(0).alias("part"), "id", "text", no_terms.alias("terms")).unionAll(
         queries.select(F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("shard"), F.lit(1).alias("part"), "id", F.lit(None).cast("binary"), "terms")
@@ -150,8 +152,9 @@ def search(documents: DataFrame, is_query, k: int = 10, shard_rows: int = 16_384
                 if shard_of[row] != current:
                     current, ids, texts, index = shard_of[row], [], [], None
                 if part_of[row] == 0:
-                    ids.append(int(id_of[row]))
-                    texts.append(batch.column(3)[row].as_py() or b"")
+                    if not ids or ids[-1] != id_of[row]:
+                        ids.append(int(id_of[row]))
+                        texts.append(batch.column(3)[row].as_py() or b"")
                 elif ids:
                     index = index or _Shard(ids, texts, mean)
                     texts = []
@@ -163,7 +166,7 @@ def search(documents: DataFrame, is_query, k: int = 10, shard_rows: int = 16_384
                     queries = []
             yield pa.RecordBatch.from_arrays([pa.array([o[c] for o in out], t) for c, t in enumerate((pa.int64(), pa.int64(), pa.float64()))], names=["query_id", "doc_id", "score"])
 
-    sorted_rows = dealt.repartition(shards, "shard").sortWithinPartitions("shard", "part", "id")
+    sorted_rows = dealt.repartition(shards, "shard").sortWithinPartitions("shard", "part", "id", "text")
     found = sorted_rows.mapInArrow(answer, "query_id long, doc_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")

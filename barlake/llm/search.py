@@ -1,15 +1,17 @@
 """Exact BM25 search for many queries, over shards with block-max pruning.
 
-Documents are dealt to shards of bounded size. A task indexes one shard: its postings, and for each common term
+A task reads documents into shards of bounded size and indexes each: its postings, and for each common term
 the greatest weight in every block of documents. With the postings of a query's rare terms, these bound what a block can
 score, so the most promising blocks are scored first and then only those that can reach the results found so far. All
-shards score with the statistics of the whole corpus, so merging their best results is exact.
+shards score with the statistics of the whole corpus, so merging their best results is exact. Documents stay where they
+are read; the queries go to all tasks, in as many passes as their bounded size takes.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,8 @@ COMMON = 1024
 FIRST_BLOCKS = (2, 16)
 #: Queries answered together.
 TOGETHER = 128
+#: Terms of the queries of one pass, 16 bytes each. This bounds what the driver holds and sends to every task.
+PASS_TERMS = 3_000_000
 #: Relative rounding error allowed for when bounds and scores are compared.
 SLACK = 1e-9
 
@@ -36,10 +40,8 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for at in range(0, batch.num_rows, 256):
             part = batch.slice(at, 256)
             words, bounds = word_hashes(part.column(1).to_pylist())
-            terms = [np.unique(words[a:b]).view(np.int64) for a, b in zip(bounds[:-1], bounds[1:])]
-            yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array(np.diff(bounds).astype(np.int64)), pa.array(terms, pa.list_(pa.int64()))], names=["id", "length", "terms"]
-            )
+            terms, counts = zip(*(np.unique(words[a:b].view(np.int64), return_counts=True) for a, b in zip(bounds[:-1], bounds[1:])))
+            yield pa.RecordBatch.from_arrays([part.column(0), *(pa.array(c, pa.list_(pa.int64())) for c in (terms, counts))], names=["id", "terms", "counts"])
 
 
 class _Shard:
@@ -49,20 +51,12 @@ class _Shard:
     share blocks, and the greatest weight of a term in a block says more about each document in it.
     """
 
-    def __init__(self, ids: list[int], texts: list[bytes], mean_length: float):
-        keys, times, lengths = [], [], []
-        for at in range(0, len(texts), 256):
-            words, bounds = word_hashes(texts[at : at + 256])
-            lengths.append(np.diff(bounds))
-            for k, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
-                found, n = np.unique(words[a:b], return_counts=True)
-                keys.append((found, np.full(len(found), at + k, np.int32)))
-                times.append(n)
-        terms, docs = (np.concatenate([k[i] for k in keys]) for i in (0, 1))
+    def __init__(self, ids: list[int], terms: list[np.ndarray], counts: list[np.ndarray], mean_length: float):
+        docs, n = np.repeat(np.arange(len(ids), dtype=np.int32), [len(t) for t in terms]), np.concatenate(counts)
+        length, terms = np.bincount(docs, n, len(ids)), np.concatenate(terms)
         order = np.argsort(terms, kind="stable")
-        terms, docs, n = terms[order], docs[order], np.concatenate(times)[order]
-        length = np.concatenate(lengths)[docs]
-        weights = n * (K1 + 1) / (n + K1 * (1 - B + B * length / mean_length))
+        terms, docs, n = terms[order], docs[order], n[order]
+        weights = n * (K1 + 1) / (n + K1 * (1 - B + B * length[docs] / mean_length))
         self.terms, self.starts, self.counts = np.unique(terms, return_index=True, return_counts=True)
         commonest = np.argsort(-self.counts, kind="stable")[:COMMON]
         self.column = np.full(len(self.terms), -1)
@@ -121,52 +115,65 @@ class _Shard:
                 yield own, int(self.ids[found[i]]), float(exact[i])
 
 
-def search(documents: DataFrame, is_query, k: int = 10, shard_rows: int = 16_384, shard_words: int = 12_000_000) -> DataFrame:
+def _answer(counted: DataFrame, queries: pa.Table, n_documents: int, mean: float, k: int, shard_rows: int, shard_terms: int) -> DataFrame:
+    """The best results of each shard for the queries of one pass."""
+    terms, df = (queries[c].combine_chunks() for c in ("term", "df"))
+    df = df.flatten().to_numpy()
+    idf = np.log1p((n_documents - df + 0.5) / (df + 0.5))
+    bounds = np.concatenate(([0], np.cumsum(terms.value_lengths().to_numpy())))
+    shared = counted.sparkSession.sparkContext.broadcast((queries["id"].to_numpy(), bounds, terms.flatten().to_numpy(), idf))
+
+    def results(shard: list[tuple[int, np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        ids, bounds, terms, idf = shared.value
+        index = _Shard(*zip(*shard), mean)
+        shard.clear()
+        for at in range(0, len(ids) if len(index.terms) else 0, TOGETHER):
+            some = range(at, min(at + TOGETHER, len(ids)))
+            found = list(index.best([(int(ids[q]), terms[bounds[q] : bounds[q + 1]], idf[bounds[q] : bounds[q + 1]]) for q in some], k))
+            columns = (pa.array([f[c] for f in found], t) for c, t in enumerate((pa.int64(), pa.int64(), pa.float64())))
+            yield pa.RecordBatch.from_arrays(list(columns), names=["query_id", "doc_id", "score"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, size = [], 0
+        for batch in batches:
+            for row, doc_id in enumerate(batch.column(0).to_pylist()):
+                shard.append((doc_id, *(batch.column(c)[row].values.to_numpy() for c in (1, 2))))
+                size += len(shard[-1][1])
+                if len(shard) == shard_rows or size >= shard_terms:
+                    yield from results(shard)
+                    size = 0
+        if shard:
+            yield from results(shard)
+
+    found = stage(counted.mapInArrow(run, "query_id long, doc_id long, score double"))
+    shared.destroy()
+    return found
+
+
+def search(documents: DataFrame, is_query, k: int = 10, shard_rows: int = 8_192, shard_terms: int = 3_000_000) -> DataFrame:
     """`query_id`, `rank`, `doc_id`, `score`: for each row where `is_query` holds, the `k` best other documents.
 
     The whole text of a row is its query, each different word counting once. Ties go to the lower `doc_id`. Only documents that share
     a word with the query are results. Rows without `doc_id` are left out, and a null text has no words.
-    `doc_id` should be unique. Of rows that repeat one, the first text in byte order is searched, the words of all are asked,
-    and each counts in the statistics.
+    `doc_id` should be unique. Rows that repeat one are results each for itself, and make one query of all their words.
     """
     rows = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").alias("id"), F.col("text").cast("binary").alias("text"), is_query.alias("asks"))
-    terms = stage(rows.select("id", "text").mapInArrow(_count_terms, "id long, length long, terms array<long>"))
-    size = terms.agg(F.count("*").alias("n"), F.avg("length").alias("mean")).first()
-    shards = max(1, -(-size["n"] // shard_rows), math.ceil(size["n"] * (size["mean"] or 0) / shard_words))
-    frequency = terms.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("df")).where("df > 1")
-    asked = terms.join(rows.where("asks").select("id"), "id", "left_semi").select("id", F.explode("terms").alias("term"))
-    idf = F.log1p((F.lit(size["n"]) - F.col("df") + 0.5) / (F.col("df") + 0.5))
-    queries = stage(asked.join(frequency, "term").groupBy("id").agg(F.array_sort(F.collect_set(F.struct("term", idf.alias("idf")))).alias("terms")))
-    no_terms, mean = F.lit(None).cast("array<struct<term:long,idf:double>>"), size["mean"] or 1.0
-    dealt = rows.select(F.pmod(F.xxhash64("id"), F.lit(shards)).alias("shard"), F.lit(0).alias("part"), "id", "text", no_terms.alias("terms")).unionAll(
-        queries.select(F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("shard"), F.lit(1).alias("part"), "id", F.lit(None).cast("binary"), "terms")
-    )
-
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come by shard, its documents before the queries."""
-        current, ids, texts, index, queries = None, [], [], None, []
-        for batch in batches:
-            out = []
-            shard_of, part_of, id_of = (batch.column(c).to_numpy() for c in range(3))
-            for row in range(batch.num_rows):
-                if shard_of[row] != current:
-                    current, ids, texts, index = shard_of[row], [], [], None
-                if part_of[row] == 0:
-                    if not ids or ids[-1] != id_of[row]:
-                        ids.append(int(id_of[row]))
-                        texts.append(batch.column(3)[row].as_py() or b"")
-                elif ids:
-                    index = index or _Shard(ids, texts, mean)
-                    texts = []
-                    wanted = batch.column(4)[row].values
-                    queries.append((id_of[row], wanted.field("term").to_numpy().view(np.uint64), wanted.field("idf").to_numpy()))
-                last = row + 1 == batch.num_rows or shard_of[row + 1] != current
-                if queries and (last or len(queries) == TOGETHER):
-                    out += index.best(queries, k) if len(index.terms) else []
-                    queries = []
-            yield pa.RecordBatch.from_arrays([pa.array([o[c] for o in out], t) for c, t in enumerate((pa.int64(), pa.int64(), pa.float64()))], names=["query_id", "doc_id", "score"])
-
-    sorted_rows = dealt.repartition(shards, "shard").sortWithinPartitions("shard", "part", "id", "text")
-    found = sorted_rows.mapInArrow(answer, "query_id long, doc_id long, score double")
+    counted = stage(rows.select("id", "text").mapInArrow(_count_terms, "id long, terms array<long>, counts array<long>"))
+    length = F.aggregate("counts", F.lit(0).cast("long"), lambda total, n: total + n)
+    size = counted.agg(F.count("*").alias("n"), F.avg(length).alias("mean")).first()
+    frequency = counted.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("df")).where("df > 1")
+    asked = counted.join(rows.where("asks").select("id"), "id", "left_semi").select("id", F.explode("terms").alias("term"))
+    queries = asked.join(frequency, "term").groupBy("id").agg(F.array_sort(F.collect_set(F.struct("term", "df"))).alias("terms"))
+    queries = stage(queries.select("id", "terms.term", "terms.df"))
+    passes = math.ceil((queries.agg(F.sum(F.size("term"))).first()[0] or 0) / PASS_TERMS)
+    # Reading small files together makes full shards, and each shard costs every query a look.
+    together = counted.coalesce(max(1, -(-size["n"] // shard_rows)))
+    found = []
+    for number in range(passes):
+        block = queries.where(F.pmod(F.xxhash64("id"), F.lit(passes)) == number).toArrow()
+        if block.num_rows:
+            found.append(_answer(together, block, size["n"], size["mean"], k, shard_rows, shard_terms))
+    if not found:
+        return counted.select(F.col("id").alias("query_id"), F.lit(0).alias("rank"), F.col("id").alias("doc_id"), F.lit(0.0).alias("score")).limit(0)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
+    return reduce(DataFrame.unionAll, found).withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")

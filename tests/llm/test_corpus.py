@@ -176,7 +176,9 @@ def test_leaks_and_paraphrases(spark, odd):
     assert decontamination.find_leaks(odd, benchmark.limit(0)).count() == 0
 
 
-def test_search_equals_brute_force(spark, odd):
+@pytest.mark.parametrize("pass_terms", [search.PASS_TERMS, 40])
+def test_search_equals_brute_force(spark, odd, monkeypatch, pass_terms):
+    monkeypatch.setattr(search, "PASS_TERMS", pass_terms)
     texts = [" ".join(f"w{(k * 7 + j * j) % 50}" for j in range(5 + k % 20)) for k in range(150)]
     found = search.search(documents(spark, texts), F.col("doc_id") % 20 == 0, k=5, shard_rows=40).collect()
     counts = [Counter(t.split()) for t in texts]

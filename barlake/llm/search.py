@@ -29,7 +29,7 @@ COMMON = 1024
 FIRST_BLOCKS = (2, 16)
 #: Queries answered together.
 TOGETHER = 128
-#: Terms of the queries of one pass, 16 bytes each. This bounds what the driver holds and sends to every task.
+#: Terms of the queries of one pass, 16 bytes each, on average: queries are dealt to passes by a hash.
 PASS_TERMS = 3_000_000
 #: Relative rounding error allowed for when bounds and scores are compared.
 SLACK = 1e-9

@@ -35,7 +35,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lines_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents without the lines that more than a tenth of their source's pages repeat."""
+    """Documents without the lines that a good part of their source's pages repeat, and without copied passages."""
     return boilerplate_lines.drop_boilerplate(_table(spark, folder, "documents"), F.col("source"))
 
 

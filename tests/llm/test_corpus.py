@@ -93,6 +93,14 @@ def test_frame_lines_go_and_copies_stay(spark):
     assert sum(r.n_dropped_lines for r in cleaned) == 20
 
 
+def test_rarer_frame_lines_and_copied_passages_go(spark):
+    passage = " ".join(words(0, 60))
+    pages = [f"story {k}" + "\nRead more" * (k < 7) + f"\n{passage}" * (10 <= k < 15) + "\nseldom" * (k < 4) for k in range(100)]
+    cleaned = [r.text for r in boilerplate_lines.drop_boilerplate(documents(spark, pages), F.col("source")).orderBy("doc_id").collect()]
+    assert sum("Read more" in t for t in cleaned) == 0 and sum("seldom" in t for t in cleaned) == 4
+    assert sum(passage in t for t in cleaned) == 1 and all(f"story {k}" in t for k, t in enumerate(cleaned))
+
+
 def test_boilerplate_of_odd_rows(spark, odd):
     assert boilerplate_lines.drop_boilerplate(odd, F.col("source")).drop("n_dropped_lines").exceptAll(odd).count() == 0
 

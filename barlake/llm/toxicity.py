@@ -15,10 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.llm.ngrams import lowered, packed, slices
+from barlake.llm.ngrams import lowered, slices
 
-NGRAM = 5
-BUCKET_BITS = 20
+#: Lengths in characters, so that they span as many letters in every language. The longer one tells apart words that
+#: share their syllables with harmless ones.
+NGRAMS = (5, 7)
+BUCKET_BITS = 21
 #: Score from which a sentence counts as offending.
 OFFENDING = 0.5
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -38,10 +40,31 @@ def _sentences(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     """Bucket and sentence of every n-gram, and start and end of each sentence in the joined parts."""
     data, _ = lowered(parts)
     ends = np.flatnonzero(_ENDS[data]) + 1
-    codes = packed(np.where(_LETTER[data], data, np.uint8(32)), NGRAM)
-    at = np.flatnonzero(_LETTER[data] | np.concatenate((_LETTER[data[1:]], [False])))
-    buckets = (codes[at] * _FACTOR) >> np.uint64(64 - BUCKET_BITS)
-    return buckets.astype(np.int64), np.searchsorted(ends, at, side="right"), np.concatenate(([0], ends[:-1])), ends
+    within = (data & 0xC0) == 0x80
+    first = np.flatnonzero(~within)
+    letters = np.where(_LETTER[data[first]], data[first], np.uint8(32)).astype(np.uint64)
+    # The bytes after a character's first one, up to three, join it.
+    more = np.append(within, [False] * 3)
+    for k in (1, 2, 3):
+        longer = np.flatnonzero(more[first + k] & (letters >= 128))
+        letters[longer] = letters[longer] << np.uint64(8) | data[first[longer] + k]
+    known = letters != 32
+    # An n-gram lies within a word. Those at a word's beginning come once more, marked as such; there a shorter word counts whole.
+    begins = np.flatnonzero(known & ~np.append([False], known[:-1]))
+    at = np.concatenate((np.flatnonzero(known), begins))
+    sentence = np.searchsorted(ends, first[at], side="right")
+    marked = np.arange(len(at)) >= len(at) - len(begins)
+    codes, inside, buckets, sentences = np.where(marked, np.uint64(32), np.uint64(0)), np.ones(len(at), bool), [], []
+    letters = np.append(letters, np.full(max(NGRAMS), 32, np.uint64))
+    for k in range(max(NGRAMS)):
+        inside &= letters[at + k] != 32
+        codes = (codes + np.where(inside, letters[at + k], np.uint64(32))) * _FACTOR
+        codes ^= codes >> np.uint64(32)
+        if k + 1 in NGRAMS:
+            whole = inside | marked
+            buckets.append((codes[whole] * _FACTOR) >> np.uint64(64 - BUCKET_BITS))
+            sentences.append(sentence[whole])
+    return np.concatenate(buckets).astype(np.int64), np.concatenate(sentences), np.concatenate(([0], ends[:-1])), ends
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

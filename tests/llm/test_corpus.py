@@ -169,6 +169,16 @@ def test_toxic_sentences_are_found_from_document_labels(spark, odd):
     assert toxicity.score_toxicity(odd, toxicity.fit_toxicity(labelled.limit(0))).count() == 7
 
 
+def test_toxic_words_of_accented_letters_are_found(spark):
+    # Invented words: the clean ones hold every three letters of the toxic one in a row.
+    clean = [" ".join(words(k, 8)) + ". éàü àüö üöî öîû îûé." for k in range(60)]
+    toxic = [" ".join(words(k, 8)) + ". éàü àüö éàüöîûé üöî öîû." for k in range(30)]
+    model = toxicity.fit_toxicity(spark.createDataFrame([(t, 0) for t in clean] + [(t, 1) for t in toxic], "text string, toxic int"))
+    found = toxicity.score_toxicity(documents(spark, ["Üöî. Öîû ÉÀÜÖÎÛÉ éàü.", "Éàü öîû. Àüö."]), model).orderBy("doc_id").collect()
+    assert found[0].score >= 0.7 and found[0].offending == ["Öîû ÉÀÜÖÎÛÉ éàü."]
+    assert found[1].score < 0.3
+
+
 def test_leaks_and_paraphrases(spark, odd):
     items = [" ".join(words(k * 50, 30)) + ". the answer is forty two." for k in range(12)]
     benchmark = spark.createDataFrame([*enumerate(items), (50, None), (51, "")], "item_id long, text string")

@@ -1,6 +1,6 @@
 """Secrets: known forms, and credentials whose parts are weak alone but complete each other.
 
-A random-looking token is no finding by itself. It becomes one when an account identifier or an endpoint stands
+A random-looking token is no finding by itself. It becomes one when an account identifier, an access key or an endpoint stands
 within the same scope, that is, close enough to belong to the same piece of configuration.
 """
 
@@ -21,10 +21,12 @@ FORMS = {
 _ASSIGNED = r"""^[A-Za-z_]+["']?\x20*[:=]\x20*["']?"""
 #: Parts of a credential. A token needs 16 characters or more, with digits and letters among them.
 PARTS = {
-    "identifier": r"""(?i:\b(?:user|username|login|account|client_?id|key_?id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,})""",
+    "identifier": r"""(?i:(?:\b|(?<=_))(?:user|username|login|account|client_?id|key_?id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,})""",
     "endpoint": r"(?:https?|ftp|postgres|mysql|mongodb|redis|amqp)://[^\x20\t\n\"'<>]++",
     "token": r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-z])[A-Za-z0-9+/_=-]{16,}+",
 }
+#: What completes a token. An access key names an account, so it counts although its form is known.
+COMPLEMENTS = ("identifier", "endpoint", "access")
 LINKED = "linked"
 
 
@@ -38,7 +40,7 @@ def _known(text: Column) -> dict[str, Column]:
 def find_secrets(documents: DataFrame, scope: int = 200) -> DataFrame:
     """`doc_id`, one array of spans per known form, and `linked`, tokens with a complementary part nearby.
 
-    A span has `start`, `stop` and `found`. A token outside the known forms is reported if an identifier or an endpoint starts
+    A span has `start`, `stop` and `found`. A token outside the known forms is reported if one of the `COMPLEMENTS` starts
     within `scope` code points of it. A null text counts as empty; every row gives a row. Rows with
     the same `doc_id` and text share their findings.
     """
@@ -48,10 +50,10 @@ def find_secrets(documents: DataFrame, scope: int = 200) -> DataFrame:
     parsed = stage(rows.select("doc_id", "version", *(spans.alias(kind) for kind, spans in _known(F.col("text")).items()), *parts.values()))
     weak = F.filter("token", lambda t: ~F.exists(F.concat(*FORMS), lambda k: overlaps(k, t)))
     # The interval join: both sides meet in a cell of the text as long as the scope, or in the cell next to it.
-    # Parts don't overlap, so a cell holds no more of them than its length allows.
+    # Parts of one kind don't overlap, so a cell holds no more of them than its length allows.
     cell = lambda c: F.floor(F.col(c) / scope)
     tokens = parsed.select("doc_id", "version", F.explode(weak).alias("token")).withColumn("cell", cell("token.start"))
-    others = parsed.select("doc_id", "version", F.explode(F.concat("identifier", "endpoint")).alias("other"))
+    others = parsed.select("doc_id", "version", F.explode(F.concat(*COMPLEMENTS)).alias("other"))
     others = others.select("doc_id", "version", "other", F.explode(F.array(*(cell("other.start") + k for k in (-1, 0, 1)))).alias("cell"))
     same = [tokens[c].eqNullSafe(others[c]) for c in ("doc_id", "version", "cell")]
     near = F.abs(F.col("token.start") - F.col("other.start")) <= scope

@@ -147,6 +147,14 @@ def test_secrets_and_linked_parts(spark, odd):
     assert credentials.find_secrets(odd).count() == 7
 
 
+def test_access_keys_and_prefixed_names_complete_a_secret(spark):
+    # Made-up keys.
+    access, secret = "AKIA" + "B2" * 8, "q7Rw/" * 8
+    texts = [f"aws_access_key_id = {access}\naws_secret_access_key = {secret}", f"{access} {secret}", f"my_key_id = abc99\nvalue {secret}", f"value {secret}"]
+    found = credentials.find_secrets(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [[s.found for s in r.linked] for r in found] == [[secret], [secret], [secret], []]
+
+
 def test_languages_of_held_out_texts(spark, odd):
     english = [f"the cat and the dog were walking there {k}" for k in range(30)]
     german = [f"der Hund und die Katze gingen dort über {k}" for k in range(30)]

@@ -1,8 +1,8 @@
 """Personal data: known forms, and identifiers of unknown form found by the words around them.
 
 Matches of the known forms are the seeds. The word before or after an identifier is a lexical pattern. Patterns and the
-identifiers that they surround make a graph: a pattern is as reliable as the identifiers seen in it, an identifier as
-likely as its patterns are reliable. After a few passes the reliable patterns name identifiers that no form covers.
+identifiers that they surround make a graph: a pattern is reliable if known identifiers in it far outnumber doubtful ones, and
+what reliable patterns surround counts as known in the next pass. In the end they name identifiers that no form covers.
 """
 
 from __future__ import annotations
@@ -25,6 +25,10 @@ FORMS = {
 IDENTIFIER = r"(?<![^\x20\t\n])[^\x20\t\n0-9@]*+[0-9@][^\x20\t\n]*+(?:\x20[^\x20\t\n0-9@]*+[0-9@][^\x20\t\n]*+)*+"
 CONTEXT = "context"
 _WORD_LIMIT = 40
+#: The patterns of identifiers beside a sign or the text's edge. They name nothing, but tell what else such places hold.
+NO_WORD = ("before ", "after ")
+#: A pattern with a smaller share of known identifiers speaks against the others in it.
+OPPOSING = 0.25
 
 
 def _digits(found: Column) -> Column:
@@ -56,27 +60,33 @@ def _word(text: Column, last: bool) -> Column:
 
 
 def _reliable_patterns(sightings: DataFrame, passes: int, min_identifiers: int, min_score: float) -> DataFrame:
-    """The patterns that pass, from rows of `pattern`, `identifier` and `seed`."""
-    edges = stage(sightings.where("pattern != ''").groupBy("pattern", "identifier").agg(F.max("seed").cast("double").alias("seed")))
+    """The patterns that pass, from rows of `pattern`, `identifier` and `seed`.
+
+    An identifier of unknown form says nothing about a pattern until others speak for or against it: a reliable pattern
+    makes it a seed of the next pass; otherwise a pattern that mostly holds unknown ones makes it evidence against all its patterns.
+    """
+    edges = stage(sightings.groupBy("pattern", "identifier").agg(F.max("seed").cast("int").alias("seed")))
     scored = edges.withColumn("likely", F.col("seed"))
     for k in range(passes):
-        patterns = scored.groupBy("pattern").agg(
-            (F.sum("likely") / (F.count("*") + 1)).alias("score"), F.count("*").alias("identifiers"), F.sum("seed").alias("seeds")
-        )
-        patterns = stage(patterns)
+        totals = scored.groupBy("pattern").agg(F.sum("likely").alias("seeds"), F.count("*").alias("identifiers"))
+        opposed = (F.col("identifiers") >= min_identifiers) & (F.col("seeds") < F.col("identifiers") * OPPOSING)
+        totals = stage(totals.withColumn("opposed", opposed))
+        doubted = edges.join(totals.where("opposed").select("pattern"), "pattern").select("identifier").distinct().withColumn("doubted", F.lit(1))
+        against = scored.where("likely = 0").join(doubted, "identifier").groupBy("pattern").agg(F.count("*").alias("against"))
+        score = F.col("seeds") / (F.col("seeds") + F.coalesce("against", F.lit(0)) + 1)
+        enough = (F.col("seeds") >= min_identifiers) & (score >= min_score) & ~F.col("pattern").isin(*NO_WORD)
+        patterns = stage(totals.join(against, "pattern", "left").where(enough).select("pattern"))
         if k < passes - 1:
-            missed = F.exp(F.sum(F.log1p(-F.col("score"))))
-            identifiers = edges.join(patterns, "pattern").groupBy("identifier").agg((1 - missed).alias("by_patterns"))
-            # An identifier in many weak patterns is not sure for it: half of what they say counts.
-            scored = edges.join(identifiers, "identifier").withColumn("likely", F.greatest("seed", F.col("by_patterns") / 2))
-    return patterns.where((F.col("score") >= min_score) & (F.col("seeds") >= min_identifiers)).select("pattern")
+            vouched = edges.join(patterns, "pattern").select("identifier").distinct().withColumn("vouched", F.lit(1))
+            scored = edges.join(vouched, "identifier", "left").withColumn("likely", F.greatest("seed", F.coalesce("vouched", F.lit(0))))
+    return patterns
 
 
 def find_personal_data(documents: DataFrame, passes: int = 3, min_identifiers: int = 10, min_score: float = 0.9) -> DataFrame:
     """`doc_id`, one array of spans per known form, and `context`, spans that only their surroundings give away.
 
     A span has `start`, `stop` and `found`. A pattern counts as reliable if at least `min_identifiers` different known
-    identifiers were seen in it and its score after `passes` passes is `min_score` or more. A null text counts as empty; every row
+    identifiers were seen in it and they make up `min_score` or more of the evidence after `passes` passes. A null text counts as empty; every row
     gives a row. Rows with the same `doc_id` and text share their findings.
     """
     text = F.coalesce("text", F.lit(""))
@@ -96,7 +106,7 @@ def find_personal_data(documents: DataFrame, passes: int = 3, min_identifiers: i
     seen = parsed.select("doc_id", "version", every.alias("known"), F.explode("runs").alias("run"))
     seen = seen.select("doc_id", "version", "run", F.exists("known", lambda k: overlaps(k, F.col("run"))).alias("seed"))
     sides = F.array(F.concat(F.lit("before "), "run.before"), F.concat(F.lit("after "), "run.after"))
-    sightings = seen.select("doc_id", "version", "seed", "run", F.explode(sides).alias("pattern")).where(~F.col("pattern").isin("before ", "after "))
+    sightings = seen.select("doc_id", "version", "seed", "run", F.explode(sides).alias("pattern"))
     patterns = _reliable_patterns(sightings.select("pattern", F.xxhash64("run.found").alias("identifier"), "seed"), passes, min_identifiers, min_score)
     span = F.struct(F.col("run.start").alias("start"), F.col("run.stop").alias("stop"), F.col("run.found").alias("found"))
     found = stage(

@@ -137,6 +137,14 @@ def test_context_gives_unknown_identifiers_away(spark):
     assert [(r.doc_id, r.context[0].found) for r in found] == [(40, "jo(at)mail-7")]
 
 
+def test_contexts_with_many_unknown_identifiers_count_and_lead_to_others(spark):
+    # Made-up numbers.
+    texts = [f"call +49 30 55501{k} now" for k in range(200, 320)] + [f"call 030-555{k} now" for k in range(100, 220)]
+    texts += [f"dial 030-555{k} soon" for k in range(100, 111)] + ["dial 040-777 soon"] + [f"room {k} is free" for k in range(30)]
+    found = personal_data.find_personal_data(documents(spark, texts)).where("size(context) > 0").collect()
+    assert {r.doc_id for r in found} == set(range(120, 252))
+
+
 def test_secrets_and_linked_parts(spark, odd):
     token = "Zx9" + "kQ7w" * 5
     texts = [f"user = bob99, then {token}", f"only {token}", f"user = bob99 {'. ' * 150} {token}", 'API_KEY: "abc_123.x" secret:token:abcdefgh token=abc', "AKIA" + "A1" * 8 + " AKIAB " + "0f" * 12, None]

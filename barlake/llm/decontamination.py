@@ -22,7 +22,7 @@ from barlake.llm.words import word_hashes
 
 #: Items looked for in one pass. This bounds what a pass sends to every task; further items take further passes.
 ITEMS_PER_PASS = 500
-WINDOW, STRIDE, RANK, OVERSAMPLING, POWER_STEPS, PARTS = 32, 8, 128, 8, 1, 8
+WINDOW, RANK, OVERSAMPLING, POWER_STEPS, PARTS = 32, 128, 8, 1, 8
 #: Part of a passage's weight that a candidate window must share with it.
 MIN_SHARED = 0.4
 _TEXTS_AT_A_TIME = 256
@@ -145,45 +145,51 @@ def _find(documents: DataFrame, items: _Items, min_cosine: float, min_overlap: f
     vectors = np.vstack((weights[:, None] * _latent_space(spark, passages, weights), np.zeros((1, 1)).repeat(min(RANK, len(passages), len(weights)), 1)))
     vectors = vectors.astype(np.float32)
     latent = np.array([vectors[p].sum(0) for p in passages])
-    lengths = np.maximum(np.linalg.norm(latent, axis=1), 1e-6)
+    latent /= np.maximum(np.linalg.norm(latent, axis=1), 1e-6)[:, None]
     energy = np.append(weights**2, 0)
-    # A window with less weight than this cannot share enough with any passage.
-    least = MIN_SHARED * min(energy[np.unique(p)].sum() for p in passages)
+    wanted_weight = MIN_SHARED * np.array([energy[p].sum() for p in passages])
     members = np.zeros((len(passages), len(vocabulary) + 1), bool)
     for k, passage in enumerate(passages):
         members[k, passage] = True
-    wanted_weight = MIN_SHARED * np.array([energy[p].sum() for p in passages])
-    shared = spark.sparkContext.broadcast((items, vectors, latent / lengths[:, None], np.array(owners), energy, least, members, wanted_weight))
+    # Short items are sought in windows of about their own length, where the text around them weighs little.
+    sizes = np.array([min(WINDOW, -(-len(items.words[k]) // 4) * 4) for k in owners])
+    # A window with less weight than the last figure cannot share enough with any passage of its size.
+    distinct_weight = MIN_SHARED * np.array([energy[np.unique(p)].sum() for p in passages]) * (1 - 1e-6)
+    groups = [(int(size), np.flatnonzero(sizes == size), distinct_weight[sizes == size].min()) for size in np.unique(sizes)]
+    shared = spark.sparkContext.broadcast((items, vectors, latent, np.array(owners), energy, members, wanted_weight, groups))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items, vectors, latent, owners, energy, least, members, wanted_weight = shared.value
+        items, vectors, latent, owners, energy, members, wanted_weight, groups = shared.value
         for batch in batches:
             leaks = []
             for first in range(0, batch.num_rows, _TEXTS_AT_A_TIME):
                 words, bounds = _plain_words(batch.column(1).slice(first, _TEXTS_AT_A_TIME).to_pylist())
                 place = np.append(_positions(items.vocabulary, words), np.full(WINDOW, len(items.vocabulary)))
                 summed = np.concatenate(([0], np.cumsum(energy[place])))
-                starts = np.arange(0, len(words), STRIDE)
-                starts = starts[summed[starts + WINDOW] - summed[starts] >= least]
+                within = np.arange(len(words)) - np.repeat(bounds[:-1], np.diff(bounds))
                 best: dict[tuple[int, int], tuple[float, float]] = {}
-                for at in range(0, len(starts), 512):
-                    some = starts[at : at + 512]
-                    seen = place[some[:, None] + np.arange(WINDOW)]
-                    window = vectors[seen].sum(1)
-                    cosine = window @ latent.T / np.maximum(np.linalg.norm(window, axis=1), 1e-6)[:, None]
-                    near, passage = np.nonzero(cosine >= min_cosine)
-                    common = (members[passage[:, None], seen[near]] * energy[seen[near]]).sum(1) >= wanted_weight[passage]
-                    for w, p in zip(near[common], passage[common]):
-                        item, start = owners[p], some[w]
-                        # The window may begin in one document and lie mostly in the next.
-                        for text in np.unique(np.searchsorted(bounds, [start, min(start + WINDOW, len(words)) - 1], side="right") - 1):
+                for size, group, least in groups:
+                    starts = np.flatnonzero(within % (size // 4) == 0)
+                    starts = starts[summed[starts + size] - summed[starts] >= least]
+                    for at in range(0, len(starts), 512):
+                        some = starts[at : at + 512]
+                        texts = np.searchsorted(bounds, some, side="right") - 1
+                        reach = some[:, None] + np.arange(size)
+                        seen = np.where(reach < bounds[texts + 1][:, None], place[reach], len(items.vocabulary))
+                        window = vectors[seen].sum(1)
+                        cosine = window @ latent[group].T / np.maximum(np.linalg.norm(window, axis=1), 1e-6)[:, None]
+                        near, found = np.nonzero(cosine >= min_cosine)
+                        passage = group[found]
+                        common = (members[passage[:, None], seen[near]] * energy[seen[near]]).sum(1) >= wanted_weight[passage] * (1 - 1e-6)
+                        for w, k, p in zip(near[common], found[common], passage[common]):
+                            item, start, text = owners[p], some[w], texts[w]
                             wanted = items.words[item]
-                            region = words[max(bounds[text], start - len(wanted)) : min(bounds[text + 1], start + WINDOW + len(wanted))]
+                            region = words[max(bounds[text], start - len(wanted)) : min(bounds[text + 1], start + size + len(wanted))]
                             known = best.get((text, item), (0.0, 0.0))
                             if known[0] < 1:
                                 overlap = common_words(wanted, region) / len(wanted)
                                 if overlap >= min_overlap or overlap >= min_paraphrase and _holds(region, items.answers[item]):
-                                    best[text, item] = max(known, (overlap, float(cosine[w, p])))
+                                    best[text, item] = max(known, (overlap, float(cosine[w, k])))
                 leaks += [(first + text, items.ids[item], *scores) for (text, item), scores in best.items()]
             rows = pa.array([x[0] for x in leaks], pa.int64())
             columns = [batch.column(0).take(rows), *(pa.array([x[k] for x in leaks], t) for k, t in ((1, pa.int64()), (2, pa.float64()), (3, pa.float64())))]

@@ -210,6 +210,16 @@ def test_leaks_and_paraphrases(spark, odd):
     assert decontamination.find_leaks(odd, benchmark.limit(0)).count() == 0
 
 
+def test_short_items_are_found_wherever_they_start(spark):
+    items = [" ".join(words(k * 50, n)) for k, n in enumerate((6, 11, 16, 19, 40))]
+    # The text around the copies is made of words of other items, which weigh as much as theirs.
+    around = [w for k in range(20, 40) for w in words(k * 50, 10)]
+    benchmark = spark.createDataFrame([*enumerate([*items, " ".join(around)])], "item_id long, text string")
+    texts = [" ".join([*around[7:47:2], *around[:shift], item, *around[60:160:3]]) for item in items for shift in range(8)]
+    found = decontamination.find_leaks(documents(spark, texts), benchmark).where("item_id < 5").collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(k, k // 8) for k in range(40)}
+
+
 @pytest.mark.parametrize("pass_terms", [search.PASS_TERMS, 40])
 def test_search_equals_brute_force(spark, odd, monkeypatch, pass_terms):
     monkeypatch.setattr(search, "PASS_TERMS", pass_terms)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.llm import boilerplate_lines, credentials, decontamination, language_id, mixing, near_duplicates, personal_data, toxicity
+from barlake.llm import boilerplate_lines, credentials, decontamination, language_id, mixing, near_duplicates, neighbours, personal_data, toxicity
 from barlake.llm import search as bm25
 
 #: Sources of the curated domain; all others are the web.
@@ -83,3 +83,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item."""
     return decontamination.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth vector, the twenty others with the largest inner product."""
+    return neighbours.nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)

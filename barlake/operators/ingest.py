@@ -5,9 +5,8 @@ so the planner can broadcast them when its size estimate (file statistics, then
 with the measured size) is under ``spark.sql.autoBroadcastJoinThreshold`` and fall back to a
 shuffle join when a dimension outgrows it - no forced broadcast of a table that grows with the data.
 
-"Latest delivery" is decided by aggregation: the greatest ``fetched_at`` per (symbol, Date) is a
-map-side-combined aggregate, joined back to the deliveries. A heavily re-delivered bar therefore
-never has to be ranked inside one task, and adaptive execution can split a skewed join partition.
+"Latest delivery" is a window over (symbol, Date): the feed is read and shuffled once, and a bar has no more
+deliveries than there were fetch runs, so a window partition stays small.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import MapType, StructType
 
 from barlake.functions import ntz_lit, symbol_to_ticker
 from barlake.settings import EXCHANGE_SUFFIX, UNKNOWN_SECTOR
@@ -31,11 +30,15 @@ def select_feed(feed: DataFrame, universe: DataFrame, start: date | datetime, en
 
 
 def flatten_provider_frame(frame: DataFrame, symbol: str | None = None) -> DataFrame:
-    """Flatten a (field, symbol) two-level frame into flat bars with a ``symbol`` column.
+    """Flatten (field, symbol) two-level frames into flat bars with a ``symbol`` column.
 
-    Each value column is a struct with one field named after the symbol (dots included, so the
-    field is taken with ``getField``, not a dotted path). A flat frame passes through unchanged.
+    In a single symbol's frame each value column is a struct with one field named after the symbol (dots included, so the
+    field is taken with ``getField``, not a dotted path). Frames of many symbols form one table when the columns are
+    maps with that one entry instead; one expression then serves them all. A flat frame passes through unchanged.
     """
+    if isinstance(frame.schema[BAR_FIELDS[0]].dataType, MapType):
+        entry = lambda part, c: F.try_element_at(part(c), F.lit(1))
+        return frame.select(entry(F.map_keys, BAR_FIELDS[0]).alias("symbol"), "Date", *(entry(F.map_values, c).alias(c) for c in BAR_FIELDS))
     wrapped = [c for c in BAR_FIELDS if c in frame.columns and isinstance(frame.schema[c].dataType, StructType)]
     if not wrapped:
         return frame

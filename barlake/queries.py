@@ -12,7 +12,7 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barlake.operators import analytics, clean, dedup, indicators, ingest, quality, reports
+from barlake.operators import analytics, calendar, clean, dedup, deliveries, indicators, ingest, quality, reports, signals
 from barlake.plans.bronze import bronze_job as run_bronze_job
 from barlake.plans.bronze import bronze_rows
 from barlake.plans.gold import gold_job as run_gold_job
@@ -22,7 +22,8 @@ from barlake.plans.run_report import run_report as run_reported_jobs
 from barlake.plans.silver import silver_job as run_silver_job
 from barlake.plans.silver import silver_rows
 from barlake.plans.staging import publish_staging, staging_rows
-from barlake.schema import BRONZE_SCHEMA, SILVER_SCHEMA
+from barlake.plans.versions import build_history
+from barlake.schema import BRONZE_SCHEMA, REBASED_SCHEMA, SILVER_SCHEMA
 from barlake.settings import DEFAULT_LIMITS
 from barlake.sources.layers import layer_files, read_layer, read_raw, work_area, write_layer
 from barlake.sources.tables import BarTables
@@ -317,6 +318,35 @@ def ticker_risk(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.ticker_risk(_silver(spark, folder))
 
 
+def rebase_adjustments(spark: SparkSession, folder: str) -> DataFrame:
+    """All delivered bars on the newest delivery's adjustment, stored as a layer."""
+    path = f"{work_area(spark, 'rebased')}/bars"
+    write_layer(deliveries.rebased_bars(deliveries.feed_bars(BarTables(spark, folder).feed)), path)
+    return read_layer(spark, path, REBASED_SCHEMA)
+
+
+def bar_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every delivered bar with its validity period, stored as a history."""
+    return build_history(spark, BarTables(spark, folder).feed, f"{work_area(spark, 'versions')}/history")
+
+
+def signal_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """What closes did after each of the usual trading signals, beside an ordinary day."""
+    return signals.signal_backtest(_silver(spark, folder))
+
+
+def trading_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """The exchange's sessions as the bars show them, stored as a table."""
+    path = f"{work_area(spark, 'calendar')}/days"
+    calendar.trading_calendar(BarTables(spark, folder).bronze).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def session_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ticker, the sessions without a bar, holidays not counted."""
+    return calendar.session_gaps(BarTables(spark, folder).bronze, trading_calendar(spark, folder))
+
+
 def bar_freshness(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Per requested symbol: newest validated bar, its lag in weekdays, and whether it is stale."""
     t = BarTables(spark, folder)

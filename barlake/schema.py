@@ -90,6 +90,33 @@ SILVER_SCHEMA = StructType(
     list(BRONZE_SCHEMA.fields) + [StructField(name, DoubleType(), True) for name in INDICATOR_COLUMNS]
 )
 
+# Every version of every delivered bar, with its validity period.
+VERSION_SCHEMA = _fields(
+    ("ticker", StringType()),
+    ("Date", DateType()),
+    ("version", LongType()),
+    ("Open", DoubleType()),
+    ("High", DoubleType()),
+    ("Low", DoubleType()),
+    ("Close", DoubleType()),
+    ("Volume", LongType()),
+    ("valid_from", TimestampType()),
+    ("valid_to", TimestampType()),
+)
+
+# Delivered bars on the adjustment of their ticker's newest run.
+REBASED_SCHEMA = _fields(
+    ("ticker", StringType()),
+    ("Date", DateType()),
+    ("Open", DoubleType()),
+    ("High", DoubleType()),
+    ("Low", DoubleType()),
+    ("Close", DoubleType()),
+    ("Volume", LongType()),
+    ("run_id", LongType()),
+    ("factor", DoubleType()),
+)
+
 # Staging model: business names, lineage dropped. (silver column, staging column) in order.
 STAGING_NAMES = (
     ("ticker", "ticker"),

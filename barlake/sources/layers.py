@@ -75,8 +75,9 @@ def read_layer_files(spark: SparkSession, root: str, schema: StructType) -> Data
     )
 
 
-def write_layer(df: DataFrame, path: str, replace: str = "all", split_large_tickers: bool = False) -> None:
-    """Write ``df`` partitioned by ticker, one file per ticker folder.
+def write_layer(df: DataFrame, path: str, replace: str = "all", split_large_tickers: bool = False,
+                by: str = PARTITION_COLUMN) -> None:
+    """Write ``df`` partitioned by ticker (or another column, ``by``), one file per ticker folder.
 
     ``replace="all"`` overwrites the whole layer (tickers absent now disappear);
     ``replace="tickers"`` overwrites only the folders of tickers present in ``df``.
@@ -87,15 +88,15 @@ def write_layer(df: DataFrame, path: str, replace: str = "all", split_large_tick
     if replace not in ("all", "tickers"):
         raise ValueError("replace must be 'all' or 'tickers'")
     if split_large_tickers:
-        spread = df.hint("rebalance", PARTITION_COLUMN)
+        spread = df.hint("rebalance", by)
     else:
-        spread = df.repartition(_write_tasks(df), PARTITION_COLUMN)
+        spread = df.repartition(_write_tasks(df), by)
     (
         spread
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static" if replace == "all" else "dynamic")
         .option("maxRecordsPerFile", 0)
-        .partitionBy(PARTITION_COLUMN)
+        .partitionBy(by)
         .parquet(path)
     )
 
@@ -146,24 +147,24 @@ def _mark(spark: SparkSession, path: str, pending: bool) -> None:
     spark.range(1).select(F.lit(pending).alias("pending")).write.mode("overwrite").parquet(f"{path}.pending/marker")
 
 
-def finish_publish(spark: SparkSession, path: str, schema: StructType) -> None:
+def finish_publish(spark: SparkSession, path: str, schema: StructType, by: str = PARTITION_COLUMN) -> None:
     """Complete a ``publish_tickers`` that was stopped halfway. Call it before reading a layer to change it."""
     path = path.rstrip("/")
     if _pending(spark, path):
-        write_layer(read_layer(spark, f"{path}.pending/rows", schema), path, replace="tickers")
+        write_layer(read_layer(spark, f"{path}.pending/rows", schema), path, "tickers", by != PARTITION_COLUMN, by)
         _mark(spark, path, False)
 
 
-def publish_tickers(spark: SparkSession, df: DataFrame, path: str, schema: StructType) -> None:
-    """Replace the folders of the tickers in ``df``, all or nothing.
+def publish_tickers(spark: SparkSession, df: DataFrame, path: str, schema: StructType, by: str = PARTITION_COLUMN) -> None:
+    """Replace the folders of the tickers (or values of another column, ``by``) in ``df``, all or nothing.
 
     Swapping folders deletes each before its new one is in place. The rows are therefore first written beside the
     layer, in ``<path>.pending``, and marked; after a stop ``finish_publish`` repeats the swap from there.
     """
     path = path.rstrip("/")
-    write_layer(df, f"{path}.pending/rows", replace="all")
+    write_layer(df, f"{path}.pending/rows", "all", by != PARTITION_COLUMN, by)
     _mark(spark, path, True)
-    finish_publish(spark, path, schema)
+    finish_publish(spark, path, schema, by)
     empty_folder(spark, f"{path}.pending/rows", schema)
 
 

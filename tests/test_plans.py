@@ -1,5 +1,7 @@
 """Physical plan properties that matter at scale: shared scans, pushdown, pruning, no Python."""
 
+import re
+
 from barlake import queries as q
 from barlake.operators.clean import enforce_types
 from barlake.operators.dedup import keep_best_bar
@@ -23,7 +25,7 @@ def test_dedup_combines_before_the_shuffle(spark):
 
 def test_latest_bars_filter_reaches_the_scan(spark):
     plan = plan_text(q.latest_bars(spark, data_folder("sf0.01")))
-    assert "PushedFilters: [IsNotNull(ticker), EqualTo(ticker,QZX)]" in plan
+    assert re.search(r"PartitionFilters: \[isnotnull\(ticker#\d+\), \(ticker#\d+ = QZX\)\]", plan)
 
 
 def test_check_reads_only_needed_columns(spark):
@@ -61,6 +63,10 @@ def test_merges_read_only_touched_ticker_folders(spark, scratch):
 
 
 def test_top_k_limits_groups_before_the_shuffle(spark):
-    for query in (q.latest_bars_per_ticker, q.volatility_leaders):
-        plan = plan_text(query(spark, data_folder("sf0.01")), "simple")
-        assert "WindowGroupLimit" in plan and ", Partial" in plan
+    plan = plan_text(q.volatility_leaders(spark, data_folder("sf0.01")), "simple")
+    assert "WindowGroupLimit" in plan and ", Partial" in plan
+
+
+def test_latest_bars_per_ticker_reuse_the_indicators_shuffle(spark):
+    plan = plan_text(q.latest_bars_per_ticker(spark, data_folder("sf0.01")), "simple")
+    assert plan.count("Exchange hashpartitioning(ticker") == 1

@@ -5,7 +5,7 @@ import math
 import pytest
 
 from barlake import queries as q
-from barlake.operators import analytics, clean, dedup, indicators, ingest, quality, reports
+from barlake.operators import analytics, calendar, clean, dedup, deliveries, indicators, ingest, quality, reports, signals
 from barlake.plans import bronze, refresh
 from tests.reference import compare, data_folder
 
@@ -70,6 +70,11 @@ CASES = {
     "bar_freshness": (q.bar_freshness, reports.BAR_FRESHNESS_SQL),
     "range_profile": (q.range_profile, analytics.RANGE_PROFILE_SQL),
     "ticker_risk": (q.ticker_risk, analytics.TICKER_RISK_SQL),
+    "rebase_adjustments": (q.rebase_adjustments, deliveries.REBASED_BARS_SQL),
+    "bar_versions": (q.bar_versions, deliveries.BAR_VERSIONS_SQL),
+    "signal_backtest": (q.signal_backtest, signals.SIGNAL_BACKTEST_SQL),
+    "trading_calendar": (q.trading_calendar, calendar.TRADING_CALENDAR_SQL),
+    "session_gaps": (q.session_gaps, calendar.SESSION_GAPS_SQL),
 }
 
 # The odd tables (nulls, repeated rows and keys) for the queries most exposed to them.
@@ -79,6 +84,7 @@ ODD_CASES = (
     "repair_high", "repair_low", "trim_labels", "symbol_normalize", "sector_enrich", "sector_coverage",
     "ingest_coverage", "feed_select", "quality_by_ticker", "quality_by_fetch_run", "thin_tickers",
     "late_delivery_profile", "load_profile", "dedup_stats", "bar_freshness",
+    "rebase_adjustments", "bar_versions", "trading_calendar", "session_gaps",
 )
 
 

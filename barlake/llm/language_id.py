@@ -7,12 +7,10 @@ the hits that a filter so full gives by chance, and the largest share decides.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +23,7 @@ SLOT_BITS = 20
 _FACTORS = (0x2C1B3C6D, 0x297A2D39, 0x5F356495)
 _LETTER = np.zeros(256, bool)
 _LETTER[97:123] = _LETTER[128:] = True
-_ANY_LETTER = re.compile(r"[^\W\d_]")
+_TEXTS_AT_A_TIME = 256
 UNDETERMINED = "und"
 
 
@@ -116,14 +114,17 @@ def identify_languages(documents: DataFrame, model: LanguageFilter) -> DataFrame
     shared = documents.sparkSession.sparkContext.broadcast(model.masks)
     languages, chance = np.array(model.languages + [UNDETERMINED], dtype=object), model.chance
 
-    @F.pandas_udf("lang_pred string, score double")
-    def predict(texts: pd.Series) -> pd.DataFrame:
-        raw = [None if t is None else t.encode("utf-8", "replace") for t in texts]
-        evidence = _scores(raw, len(chance), shared.value, chance)
-        has_letter = np.array([bool(t and _ANY_LETTER.search(t)) for t in texts])
-        best = np.where(has_letter, evidence.argmax(1), len(chance)) if len(chance) else np.full(len(raw), 0)
-        share = np.where(has_letter, evidence.max(1) / np.maximum(evidence.sum(1), 1e-9), 0.0) if len(chance) else np.zeros(len(raw))
-        return pd.DataFrame({"lang_pred": languages[best], "score": np.clip(share, 0, 1)})
+    def predicted(texts: list[str | None]) -> pa.StructArray:
+        evidence = _scores([None if t is None else t.encode("utf-8", "replace") for t in texts], len(chance), shared.value, chance)
+        has_letter = np.array([any(map(str.isalpha, t or "")) for t in texts], bool)
+        best = np.where(has_letter, evidence.argmax(1), len(chance)) if len(chance) else np.full(len(texts), 0)
+        share = np.where(has_letter, evidence.max(1) / np.maximum(evidence.sum(1), 1e-9), 0.0) if len(chance) else np.zeros(len(texts))
+        return pa.StructArray.from_arrays([pa.array(languages[best], pa.string()), pa.array(np.clip(share, 0, 1))], names=["lang_pred", "score"])
+
+    @F.arrow_udf("lang_pred string, score double")
+    def predict(texts: pa.Array) -> pa.Array:
+        parts = [predicted(texts.slice(at, _TEXTS_AT_A_TIME).to_pylist()) for at in range(0, max(1, len(texts)), _TEXTS_AT_A_TIME)]
+        return pa.concat_arrays(parts)
 
     found = documents.withColumn("_language", predict("text"))
     return found.withColumns({"lang_pred": F.col("_language.lang_pred"), "score": F.col("_language.score")}).drop("_language")

@@ -7,7 +7,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 
 #: Bytes looked at together; longer texts are cut at a blank, so memory does not grow with them.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 

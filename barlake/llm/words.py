@@ -12,7 +12,7 @@ from collections.abc import Sequence
 import numpy as np
 
 #: Bytes hashed at a time; longer texts are cut between words, so memory does not grow with them.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 _MULTIPLIER = 0x9E3779B97F4A7C15 | 5
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
 _IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])

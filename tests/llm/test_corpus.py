@@ -167,9 +167,9 @@ def test_languages_of_held_out_texts(spark, odd):
     english = [f"the cat and the dog were walking there {k}" for k in range(30)]
     german = [f"der Hund und die Katze gingen dort über {k}" for k in range(30)]
     model = language_id.fit_languages(documents(spark, english).union(documents(spark, german, lang="de")), max_documents=1000)
-    asked = documents(spark, ["THE DOG WERE THERE", "die Katze ÜBER", "12 !!", None, ""])
+    asked = documents(spark, ["THE DOG WERE THERE", "die Katze ÜBER", "12 !!", "x² ½"[1:], None, ""])
     found = language_id.identify_languages(asked, model).orderBy("doc_id").collect()
-    assert [r.lang_pred for r in found] == ["en", "de", "und", "und", "und"]
+    assert [r.lang_pred for r in found] == ["en", "de", "und", "und", "und", "und"]
     assert all(0 <= r.score <= 1 for r in found)
     assert language_id.identify_languages(odd, model).count() == 7
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barlake.llm.spans import SPAN, matches, overlaps, written
+from barlake.llm.spans import SPAN, matches, overlaps, with_overlaps, written
 from barlake.llm.staging import stage
 
 #: The known forms, in order, with the least length of a finding's telling part.
@@ -48,11 +48,11 @@ def find_secrets(documents: DataFrame, scope: int = 200) -> DataFrame:
     rows = documents.select("doc_id", F.xxhash64(text).alias("version"), text.alias("text"))
     parts = {part: matches(F.col("text"), form).alias(part) for part, form in PARTS.items()}
     parsed = stage(rows.select("doc_id", "version", *(spans.alias(kind) for kind, spans in _known(F.col("text")).items()), *parts.values()))
-    weak = F.filter("token", lambda t: ~F.exists(F.concat(*FORMS), lambda k: overlaps(k, t)))
+    weak = with_overlaps(parsed, ["doc_id", "version"], "token", F.concat(*FORMS)).where("NOT overlaps")
     # The interval join: both sides meet in a cell of the text as long as the scope, or in the cell next to it.
     # Parts of one kind don't overlap, so a cell holds no more of them than its length allows.
     cell = lambda c: F.floor(F.col(c) / scope)
-    tokens = parsed.select("doc_id", "version", F.explode(weak).alias("token")).withColumn("cell", cell("token.start"))
+    tokens = weak.select("doc_id", "version", F.col("span").alias("token")).withColumn("cell", cell("token.start"))
     others = parsed.select("doc_id", "version", F.explode(F.concat(*COMPLEMENTS)).alias("other"))
     others = others.select("doc_id", "version", "other", F.explode(F.array(*(cell("other.start") + k for k in (-1, 0, 1)))).alias("cell"))
     same = [tokens[c].eqNullSafe(others[c]) for c in ("doc_id", "version", "cell")]

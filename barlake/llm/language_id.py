@@ -24,6 +24,7 @@ _FACTORS = (0x2C1B3C6D, 0x297A2D39, 0x5F356495)
 _LETTER = np.zeros(256, bool)
 _LETTER[97:123] = _LETTER[128:] = True
 _TEXTS_AT_A_TIME = 256
+_BLANKS = np.uint64(int.from_bytes(b" " * NGRAM))
 UNDETERMINED = "und"
 
 
@@ -41,6 +42,8 @@ def _letter_ngrams(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     codes = packed(np.where(_LETTER[data], data, np.uint8(32)), NGRAM)
     useful = _LETTER[data]
     useful[1:] |= _LETTER[data[:-1]]
+    useful[starts[1:] - 1] = False  # the newline between two parts
+    useful &= codes != _BLANKS
     at = np.flatnonzero(useful)
     return codes[at], np.searchsorted(starts, at, side="right") - 1
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barlake.llm.spans import SPAN, matches, overlaps, written
+from barlake.llm.spans import SPAN, matches, with_overlaps, written
 from barlake.llm.staging import stage
 
 #: The known forms, in order. Possessive quantifiers and the look-behinds change no match; they keep the
@@ -24,7 +24,6 @@ FORMS = {
 #: Neighbouring words that each hold a digit or an at sign.
 IDENTIFIER = r"(?<![^\x20\t\n])[^\x20\t\n0-9@]*+[0-9@][^\x20\t\n]*+(?:\x20[^\x20\t\n0-9@]*+[0-9@][^\x20\t\n]*+)*+"
 CONTEXT = "context"
-_WORD_LIMIT = 40
 #: The patterns of identifiers beside a sign or the text's edge. They name nothing, but tell what else such places hold.
 NO_WORD = ("before ", "after ")
 #: A pattern with a smaller share of known identifiers speaks against the others in it.
@@ -54,7 +53,7 @@ def _known(text: Column) -> dict[str, Column]:
 
 
 def _word(text: Column, last: bool) -> Column:
-    """The nearest word of a short piece of text, in lower case and without punctuation."""
+    """The last or first word of the text between two runs, in lower case and without punctuation."""
     plain = F.btrim(F.translate(text, "\t\n", "  "))
     return F.regexp_replace(F.lower(F.substring_index(plain, " ", -1 if last else 1)), r"[^\p{L}]", "")
 
@@ -92,19 +91,15 @@ def find_personal_data(documents: DataFrame, passes: int = 3, min_identifiers: i
     text = F.coalesce("text", F.lit(""))
     rows = documents.select("doc_id", F.xxhash64(text).alias("version"), text.alias("text"))
     # Where a run of digits and at signs is, and the words next to it.
-    piece = lambda start, length: F.substring(F.col("text"), start, length)
+    between = F.split("text", IDENTIFIER, -1)
     runs = F.transform(
-        matches(F.col("text"), IDENTIFIER),
-        lambda s: F.struct(
-            s["start"].alias("start"), s["stop"].alias("stop"), s["found"].alias("found"),
-            _word(piece(F.greatest(s["start"] - _WORD_LIMIT, F.lit(0)) + 1, F.least(s["start"], F.lit(_WORD_LIMIT))), True).alias("before"),
-            _word(piece(s["stop"] + 1, F.lit(_WORD_LIMIT)), False).alias("after"),
-        ),
+        F.arrays_zip(matches(F.col("text"), IDENTIFIER).alias("run"), between.alias("left"), F.slice(between, F.lit(2), F.size(between)).alias("right")),
+        lambda s: F.struct(*(s["run"][c].alias(c) for c in ("start", "stop", "found")), _word(s["left"], True).alias("before"), _word(s["right"], False).alias("after")),
     )
+    # The text after the last run has none of its own.
+    runs = F.filter(runs, lambda s: s["start"].isNotNull())
     parsed = stage(rows.select("doc_id", "version", *(spans.alias(kind) for kind, spans in _known(F.col("text")).items()), runs.alias("runs")))
-    every = F.concat(*FORMS)
-    seen = parsed.select("doc_id", "version", every.alias("known"), F.explode("runs").alias("run"))
-    seen = seen.select("doc_id", "version", "run", F.exists("known", lambda k: overlaps(k, F.col("run"))).alias("seed"))
+    seen = with_overlaps(parsed, ["doc_id", "version"], "runs", F.concat(*FORMS)).withColumnsRenamed({"span": "run", "overlaps": "seed"})
     sides = F.array(F.concat(F.lit("before "), "run.before"), F.concat(F.lit("after "), "run.after"))
     sightings = seen.select("doc_id", "version", "seed", "run", F.explode(sides).alias("pattern"))
     patterns = _reliable_patterns(sightings.select("pattern", F.xxhash64("run.found").alias("identifier"), "seed"), passes, min_identifiers, min_score)

@@ -13,10 +13,10 @@ VALIDATORS = ("etag", "last-modified")
 
 
 def canonical_url(url: Column) -> Column:
-    """The URL without scheme, default port, fragment and trailing slash, its host in lower case."""
+    """The URL without scheme, default port, fragment and the slash that ends its path, its host in lower case; the query stays as it is."""
     bare = F.regexp_replace(F.regexp_replace(F.btrim(url), r"#.*$", ""), r"^(?i:https?)://", "")
-    host = F.lower(F.regexp_extract(bare, r"^[^/?]*", 0))
-    return F.concat(F.regexp_replace(host, r":(?:80|443)$", ""), F.regexp_replace(F.regexp_extract(bare, r"^[^/?]*(.*)$", 1), r"/$", ""))
+    part = lambda k: F.regexp_extract(bare, r"(?s)^([^/?]*)([^?]*)(.*)$", k)
+    return F.concat(F.regexp_replace(F.lower(part(1)), r":(?:80|443)$", ""), F.regexp_replace(part(2), r"/$", ""), part(3))
 
 
 def _plain(headers: Column) -> Column:
@@ -37,7 +37,8 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     Of responses at one instant the highest `record_id` counts. A capture without URL or time matches nothing. `record_id` has to be unique.
     """
     rows = captures.select("record_id", "url", "captured_at", "kind", _plain(F.col("headers")).alias("headers"), "body")
-    validators = [F.col("headers")[name].alias(name) for name in VALIDATORS]
+    # A weak ETag (W/"x") vouches for the same content as the strong one.
+    validators = [F.regexp_replace(F.col("headers")[name], r"^\s*W/", "").alias(name) for name in VALIDATORS]
     keys = stage(
         rows.where("url IS NOT NULL AND captured_at IS NOT NULL").select(
             "record_id", "kind", canonical_url(F.col("url")).alias("page"), F.unix_micros(F.col("captured_at").cast("timestamp")).alias("at"), *validators

@@ -80,6 +80,25 @@ def test_shortage_goes_to_siblings_before_ancestors(spark):
     assert sorted(map(tuple, drawn.collect())) == sorted(map(tuple, again.collect()))
 
 
+def test_sources_without_weight_give_their_share_to_others(spark):
+    docs = documents(spark, ["w " * 10] * 40, "a").union(documents(spark, ["w " * 10] * 40, "b")).union(documents(spark, ["w " * 10] * 2, "c", "de"))
+    docs = docs.withColumn("doc_id", F.monotonically_increasing_id())
+    levels = {"language": F.col("lang"), "source": F.col("source")}
+    drawn = mixing.mix_sources(docs, levels, {("en", "b"): 0.0}, max_epochs=3)
+    tokens = {r.source: r.t for r in drawn.groupBy("source").agg(F.sum(F.col("n_tokens") * F.col("copies")).alias("t")).collect()}
+    # 820 tokens, 410 for each language. German gives at most 60, and the rest can only come from the source with weight.
+    assert tokens == {"a": 760, "c": 60}
+    german = mixing.mix_sources(docs, levels, {("en", "a"): 0.0, ("en", "b"): 0.0}, max_epochs=3)
+    assert {(r.source, r.copies) for r in german.collect()} == {("c", 3)}
+
+
+def test_whole_rows_are_drawn_as_often_as_their_numbers(spark, odd):
+    rows = odd.withColumns({"copies": F.lit("x"), "n_tokens": F.lit(None)})
+    drawn = mixing.mix_sources(rows, {"source": F.col("source")}, {}, whole_rows=True)
+    assert drawn.columns == [*odd.columns, "n_tokens", "copies"]
+    assert sorted((str(r.doc_id), len(r.text), r.n_tokens, r.copies) for r in drawn.where("n_tokens > 0").collect()) == [("3", 9, 2, 1), ("3", 9, 2, 1), ("4", 200_000, 1, 1), ("None", 5, 1, 1)]
+
+
 def test_mixing_odd_rows(spark, odd):
     drawn = mixing.mix_sources(odd, {"source": F.col("source")}, {})
     assert {r.copies for r in drawn.collect()} == {1}
@@ -131,6 +150,16 @@ def test_personal_data_equals_plain_scans(spark, odd):
     assert personal_data.find_personal_data(odd).count() == 7
 
 
+def test_texts_with_very_many_findings(spark):
+    # Made-up addresses and secrets.
+    n = 100_000
+    texts = [" ".join(f"10.{k % 250}.{k // 250 % 250}.7 x" for k in range(n)), " ".join(f"token=abc{k:07d} x" for k in range(n))]
+    found = personal_data.summarise_personal_data(personal_data.find_personal_data(documents(spark, texts))).where("doc_id = 0").first()
+    spans = [f"ip:{m.start()}:{m.end()}" for m in re.finditer(r"[0-9.]+", texts[0])]
+    assert found.n_ip == n and found.base_sha256 == hashlib.sha256(",".join(spans).encode()).hexdigest()
+    assert credentials.summarise_secrets(credentials.find_secrets(documents(spark, texts))).where("doc_id = 1").first().n_assign == n
+
+
 def test_context_gives_unknown_identifiers_away(spark):
     texts = [f"contact user{k}@mail.org today" for k in range(40)] + ["contact jo(at)mail-7 today", "room 12 is free"]
     found = personal_data.find_personal_data(documents(spark, texts)).where("size(context) > 0").collect()
@@ -255,3 +284,14 @@ def test_revisits(spark):
         5: ("mismatched", None, None), 6: ("missing", None, None), 7: ("missing", None, None),
     }
     assert found[3].headers == {"etag": "v1", "server": "s", "date": "d3"}
+
+
+@pytest.mark.parametrize("revisit, url, etag, status", [
+    ("http://a.org/s?next=/", "http://a.org/s?next=", "v", "missing"), ("http://a.org/s/?q=1", "http://A.org/s?q=1", "v", "resolved"),
+    ("http://a.org/x", "http://a.org/x", 'W/"v"', "resolved"), ("http://a.org/x?", "http://a.org/x?", "w", "mismatched"),
+])
+def test_urls_and_tags_of_revisits(spark, revisit, url, etag, status):
+    rows = [(1, url, 100, "response", {"ETag": etag.removeprefix("W/") if etag != "w" else "v"}, "b"), (2, revisit, 200, "revisit", {"ETag": etag}, None)]
+    captures = spark.createDataFrame(rows, "record_id long, url string, at long, kind string, headers map<string,string>, body string")
+    found = revisits.resolve_revisits(captures.withColumn("captured_at", F.timestamp_seconds("at"))).where("record_id = 2").first()
+    assert found.status == status

@@ -14,9 +14,9 @@ from barlake.llm.staging import stage
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a language; one without a `lang` label gets the language found."""
+    """Drop documents without a language, or without a trace of a known one; one without a `lang` label gets the language found."""
     found = language_id.identify_languages(docs, language_id.fit_languages(docs))
-    kept = found.where(F.col("lang_pred") != language_id.UNDETERMINED)
+    kept = found.where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") > 0))
     return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
@@ -39,9 +39,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents drawn for the target weights, with `copies`, the times each is repeated."""
-    drawn = mixing.mix_sources(docs, source_tree(), WEIGHTS).select("doc_id", "n_tokens", "copies")
-    return docs.join(drawn, "doc_id")
+    """The documents drawn for the target weights, with `n_tokens` and `copies`, the times each is repeated."""
+    return mixing.mix_sources(docs, source_tree(), WEIGHTS, whole_rows=True)
 
 
 STAGES = [

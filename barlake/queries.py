@@ -13,6 +13,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from barlake.operators import analytics, calendar, clean, dedup, deliveries, indicators, ingest, quality, reports, signals
+from barlake.plans import coverage
 from barlake.plans.bronze import bronze_job as run_bronze_job
 from barlake.plans.bronze import bronze_rows
 from barlake.plans.gold import gold_job as run_gold_job
@@ -330,6 +331,11 @@ def bar_versions(spark: SparkSession, folder: str) -> DataFrame:
     return build_history(spark, BarTables(spark, folder).feed, f"{work_area(spark, 'versions')}/history")
 
 
+def rolling_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Different tickers delivered over the days up to each one, from stored daily summaries."""
+    return coverage.rolling_coverage(coverage.build_coverage(spark, BarTables(spark, folder).feed, f"{work_area(spark, 'coverage')}/days"))
+
+
 def signal_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """What closes did after each of the usual trading signals, beside an ordinary day."""
     return signals.signal_backtest(_silver(spark, folder))

@@ -9,6 +9,7 @@ from barlake.operators.calendar import session_gaps, trading_calendar
 from barlake.operators.deliveries import feed_bars, rebased_bars
 from barlake.operators.ingest import flatten_provider_frame
 from barlake.operators.signals import signal_backtest
+from barlake.plans.coverage import build_coverage, extend_coverage, rolling_coverage
 from barlake.plans.revisions import restate_revised_bars
 from barlake.plans.silver import silver_rows
 from barlake.plans.versions import build_history, extend_history, known_at, read_history
@@ -107,3 +108,22 @@ def test_frames_of_all_symbols_flatten_by_one_expression(spark, rows):
     flat = feed(spark, [(f"S{k}.AX", 5, None if k else 2.5, 1) for k in range(rows)])
     frames = flat.select("Date", *(F.create_map("symbol", c).alias(c) for c in BAR_VALUE_COLUMNS))
     assert same(flatten_provider_frame(frames), flat.select("symbol", "Date", *BAR_VALUE_COLUMNS))
+
+
+def test_tickers_of_any_range_come_from_daily_summaries(spark, scratch):
+    deliveries = BarTables(spark, data_folder("odd")).feed
+    bars = {(r.d, r.t) for r in deliveries.select(F.to_date("Date").alias("d"), F.trim(F.replace("symbol", F.lit(".AX"), F.lit(""))).alias("t")).distinct().collect()}
+    by_day = {}
+    for day, ticker in bars:
+        by_day.setdefault(day.toordinal(), set()).add(ticker)
+    found = {r.Date.toordinal(): r for r in rolling_coverage(build_coverage(spark, deliveries, f"{scratch}/days")).collect()}
+    assert found.keys() == by_day.keys()
+    for day, row in found.items():
+        for window in (1, 30, 365):
+            exact = len(set().union(*(by_day.get(d, ()) for d in range(day - window + 1, day + 1))))
+            assert abs(row[f"tickers_{window}d"] - exact) <= (0.05 * exact if exact >= 20 else 0)
+    late, early = deliveries.where("run_id % 3 = 0"), deliveries.where("run_id % 3 != 0")
+    build_coverage(spark, late, f"{scratch}/steps")
+    for part in (early, late):
+        extended = extend_coverage(spark, part, f"{scratch}/steps")
+    assert {r.Date.toordinal(): r for r in rolling_coverage(extended).collect()} == found

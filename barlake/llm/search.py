@@ -2,8 +2,8 @@
 
 A task reads documents into shards of bounded size and indexes each: its postings, and for each common term
 the greatest weight in every block of documents. With the postings of a query's rare terms, these bound what a block can
-score, so the most promising blocks are scored first and then only those that can reach the results found so far. All
-shards score with the statistics of the whole corpus, so merging their best results is exact. Documents stay where they
+score. The most promising blocks are scored first; from then on the search moves from one pivot to the next, the blocks that
+can still reach a query's worst result so far, and carries that floor from shard to shard. All shards score with the statistics of the whole corpus, so merging their best results is exact. Documents stay where they
 are read; the queries go to all tasks, in as many passes as their bounded size takes.
 """
 
@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,14 +26,18 @@ K1, B = 1.2, 0.75
 BLOCK = 64
 #: Terms of a shard whose weights are kept as a matrix.
 COMMON = 1024
-#: A query's most promising blocks are scored first, up to these ranks, to find out what the others have to reach.
-FIRST_BLOCKS = (2, 16)
+#: Blocks scored together before the floors are raised.
+STRIDE = 8
+#: Shards of a task, which pass on what a document has to reach.
+TASK_SHARDS = 4
 #: Queries answered together.
 TOGETHER = 128
 #: Terms of the queries of one pass, 16 bytes each, on average: queries are dealt to passes by a hash.
 PASS_TERMS = 3_000_000
-#: Relative rounding error allowed for when bounds and scores are compared.
-SLACK = 1e-9
+#: Relative rounding error allowed for when bounds and scores are compared in single precision.
+SLACK = 1e-4
+#: Less than any score of a document that shares a word with the query.
+TINY = 1e-30
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -44,75 +49,107 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([part.column(0), *(pa.array(c, pa.list_(pa.int64())) for c in (terms, counts))], names=["id", "terms", "counts"])
 
 
+def _runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The positions of all runs, one after the other."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
 class _Shard:
-    """Index of one shard: weights of its commonest terms as a matrix, of all others as postings.
+    """Index of one shard: weights of its commonest terms as a matrix with block maxima, of all others as postings.
 
     Documents are ordered by which of the commonest terms they hold. Those of one language or kind then
     share blocks, and the greatest weight of a term in a block says more about each document in it.
+    Documents with the same words equally often are one entry, which is scored once for all of them.
+    Search runs in single precision and allows for its error; the documents found are summed again in double precision.
     """
 
     def __init__(self, ids: list[int], terms: list[np.ndarray], counts: list[np.ndarray], mean_length: float):
-        docs, n = np.repeat(np.arange(len(ids), dtype=np.int32), [len(t) for t in terms]), np.concatenate(counts)
-        length, terms = np.bincount(docs, n, len(ids)), np.concatenate(terms)
-        order = np.argsort(terms, kind="stable")
-        terms, docs, n = terms[order], docs[order], n[order]
-        weights = n * (K1 + 1) / (n + K1 * (1 - B + B * length[docs] / mean_length))
-        self.terms, self.starts, self.counts = np.unique(terms, return_index=True, return_counts=True)
-        commonest = np.argsort(-self.counts, kind="stable")[:COMMON]
-        self.column = np.full(len(self.terms), -1)
+        copies: dict[bytes, tuple[list[int], np.ndarray, np.ndarray]] = {}
+        for i, t, c in zip(ids, terms, counts):
+            copies.setdefault(t.tobytes() + c.tobytes(), ([], t, c))[0].append(i)
+        self.ids, terms, counts = ([sorted(same[0]) for same in copies.values()], *([same[c] for same in copies.values()] for c in (1, 2)))
+        copies.clear()
+        self.entry_of = {i: entry for entry, same in enumerate(self.ids) for i in same}
+        self.sizes, n = np.array([len(t) for t in terms]), np.concatenate(counts)
+        docs = np.repeat(np.arange(len(terms)), self.sizes)
+        length = np.bincount(docs, n, len(terms))
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.weights = n * (K1 + 1) / (n + K1 * (1 - B + B * length[docs] / mean_length))
+        self.terms, term, spread = np.unique(np.concatenate(terms), return_inverse=True, return_counts=True)
+        self.term = term.astype(np.int32)
+        commonest = np.argsort(-spread, kind="stable")[:COMMON]
+        self.column = np.full(len(self.terms), -1, np.int32)
         self.column[commonest] = np.arange(len(commonest))
 
-        column = np.repeat(self.column, self.counts)
+        column = self.column[term]
         common = column >= 0
-        held = np.zeros((len(ids), 32), bool)
-        first = (column >= 0) & (column < 32)
+        held = np.zeros((len(terms), 32), bool)
+        first = common & (column < 32)
         held[docs[first], column[first]] = True
-        order = np.lexsort(held.T[::-1])
-        place = np.empty(len(ids), np.int64)
-        place[order] = np.arange(len(ids))
-        self.ids, self.docs, self.weights = np.array(ids)[order], place[docs], weights
-        self.matrix = np.zeros((-(-len(ids) // BLOCK) * BLOCK, len(commonest)))
-        self.matrix[self.docs[common], column[common]] = weights[common]
+        self.order = np.lexsort(held.T[::-1])
+        self.place = place = np.empty(len(terms), np.int64)
+        place[self.order] = np.arange(len(terms))
+        self.matrix = np.zeros((-(-len(terms) // BLOCK) * BLOCK, len(commonest)), np.float32)
+        self.matrix[place[docs[common]], column[common]] = self.weights[common]
         self.most = self.matrix.reshape(-1, BLOCK, len(commonest)).max(1)
 
-    def best(self, queries: list[tuple[int, np.ndarray, np.ndarray]], k: int) -> Iterator[tuple[int, int, float]]:
-        """`query`, document and score of the `k` best documents of each query, given as its id, terms and their idf."""
-        scores, factors, rare = np.zeros((len(queries), len(self.matrix))), np.zeros((len(queries), self.matrix.shape[1])), []
+        rare = np.flatnonzero(~common)
+        rare = rare[np.argsort(term[rare], kind="stable")]
+        self.posted, self.posted_weights = place[docs[rare]], self.weights[rare]
+        self.posted_sizes = np.where(self.column < 0, spread, 0)
+        self.posted_starts = np.cumsum(self.posted_sizes) - self.posted_sizes
+
+    def best(self, queries: list[tuple[int, np.ndarray, np.ndarray]], k: int, floors: np.ndarray) -> Iterator[tuple[int, int, float]]:
+        """`query`, document and score of up to `k` best documents of each query, given as its id, terms and their idf.
+
+        `floors` holds what a document has to reach to be among the `k` best of each query, and is raised to what this shard shows.
+        """
+        scores, factors = np.zeros((len(queries), len(self.matrix)), np.float32), np.zeros((len(queries), self.matrix.shape[1]), np.float32)
+        asked = []
         for q, (own, terms, idf) in enumerate(queries):
             at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
-            column = np.where(self.terms[at] == terms, self.column[at], -2)
-            factors[q, column[column >= 0]] = idf[column >= 0]
-            listed = np.flatnonzero(column == -1)
-            sizes = self.counts[at[listed]]
-            postings = np.repeat(self.starts[at[listed]] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-            term = np.repeat(listed, sizes)
-            scores[q] = np.bincount(self.docs[postings], idf[term] * self.weights[postings], scores.shape[1])
-            scores[q, np.flatnonzero(self.ids == own)] = -np.inf
-            rare.append((column, postings, term))
+            known = self.terms[at] == terms
+            at, idf = at[known], idf[known]
+            asked.append((at, idf))
+            common = self.column[at] >= 0
+            factors[q, self.column[at[common]]] = idf[common]
+            sizes = self.posted_sizes[at]
+            postings = _runs(self.posted_starts[at], sizes)
+            scores[q] = np.bincount(self.posted[postings], np.repeat(idf, sizes) * self.posted_weights[postings], scores.shape[1])
+            entry = self.entry_of.get(own)
+            if entry is not None and set(self.ids[entry]) == {own}:
+                scores[q, self.place[entry]] = -np.inf
         bounds = scores.reshape(len(queries), -1, BLOCK).max(2) + factors @ self.most.T
-        rank = np.argsort(np.argsort(-bounds, axis=1, kind="stable"), axis=1)
-        threshold, start = np.zeros(len(queries)), 0
-        for stop in (*FIRST_BLOCKS, bounds.shape[1]):
-            open_blocks = (rank >= start) & (rank < stop) & (bounds >= threshold[:, None] * (1 - SLACK))
-            for block in np.flatnonzero(open_blocks.any(0)):
-                asking, part = np.flatnonzero(open_blocks[:, block]), slice(block * BLOCK, (block + 1) * BLOCK)
-                scores[asking, part] += factors[asking] @ self.matrix[part].T
-            if scores.shape[1] > k:
-                threshold = np.maximum(np.partition(scores, -k, axis=1)[:, -k], 0)
-            start = stop
-        for q, (own, terms, idf) in enumerate(queries):
-            found = np.flatnonzero((scores[q] > 0) & (scores[q] >= threshold[q] * (1 - SLACK)))
-            # Summed again in the order of the query's terms, so that copies tie exactly, also across shards.
-            column, postings, term = rare[q]
-            parts = np.zeros((len(found), len(terms)))
-            parts[:, column >= 0] = self.matrix[np.ix_(found, column[column >= 0])]
-            row = np.full(scores.shape[1], -1)
-            row[found] = np.arange(len(found))
-            row = row[self.docs[postings]]
-            parts[row[row >= 0], term[row >= 0]] = self.weights[postings[row >= 0]]
-            exact = (parts * idf).sum(1)
-            for i in np.lexsort((self.ids[found], -exact))[:k]:
-                yield own, int(self.ids[found[i]]), float(exact[i])
+
+        # The most promising blocks first: they raise the floors for the walk over all others.
+        best, blocks = np.zeros((len(queries), k), np.float32), np.arange(bounds.shape[1])
+        promising = np.argsort(-bounds.max(0), kind="stable")[:STRIDE]
+        for some in (promising, *np.array_split(np.setdiff1d(blocks, promising), max(1, -(-len(blocks) // STRIDE) - 1))):
+            # Pivots: the next blocks whose bound still reaches the floor of a query.
+            reaching = bounds[:, some] >= floors[:, None] * (1 - SLACK)
+            some, asking = some[reaching.any(0)], np.flatnonzero(reaching.any(1))
+            if not len(some):
+                continue
+            documents = (some[:, None] * BLOCK + np.arange(BLOCK)).ravel()
+            added = scores[np.ix_(asking, documents)] + factors[asking] @ self.matrix[documents].T
+            scores[np.ix_(asking, documents)] = added
+            best[asking] = np.partition(np.concatenate((best[asking], added), axis=1), -k, axis=1)[:, -k:]
+            np.maximum(floors, best.min(1), out=floors)
+
+        value = np.zeros(len(self.terms))
+        for q, (at, idf) in enumerate(asked):
+            found = self.order[np.flatnonzero(scores[q, : len(self.ids)] >= max(floors[q] * (1 - SLACK), TINY))]
+            if not len(found):
+                continue
+            # Summed in the order of the terms, so that copies tie exactly, also across shards.
+            value[at] = idf
+            entries, row = _runs(self.starts[found], self.sizes[found]), np.repeat(np.arange(len(found)), self.sizes[found])
+            exact = np.bincount(row, value[self.term[entries]] * self.weights[entries], len(found))
+            value[at] = 0
+            own = queries[q][0]
+            results = [(-score, i) for entry, score in zip(found, exact.tolist()) for i in islice((i for i in self.ids[entry] if i != own), k)]
+            for score, i in sorted(results)[:k]:
+                yield own, i, -score
 
 
 def _answer(counted: DataFrame, queries: pa.Table, n_documents: int, mean: float, k: int, shard_rows: int, shard_terms: int) -> DataFrame:
@@ -123,34 +160,35 @@ def _answer(counted: DataFrame, queries: pa.Table, n_documents: int, mean: float
     bounds = np.concatenate(([0], np.cumsum(terms.value_lengths().to_numpy())))
     shared = counted.sparkSession.sparkContext.broadcast((queries["id"].to_numpy(), bounds, terms.flatten().to_numpy(), idf))
 
-    def results(shard: list[tuple[int, np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    def results(shard: list[tuple[int, np.ndarray, np.ndarray]], floors: np.ndarray) -> Iterator[pa.RecordBatch]:
         ids, bounds, terms, idf = shared.value
         index = _Shard(*zip(*shard), mean)
         shard.clear()
         for at in range(0, len(ids) if len(index.terms) else 0, TOGETHER):
             some = range(at, min(at + TOGETHER, len(ids)))
-            found = list(index.best([(int(ids[q]), terms[bounds[q] : bounds[q + 1]], idf[bounds[q] : bounds[q + 1]]) for q in some], k))
+            asked = [(int(ids[q]), terms[bounds[q] : bounds[q + 1]], idf[bounds[q] : bounds[q + 1]]) for q in some]
+            found = list(index.best(asked, k, floors[some.start : some.stop]))
             columns = (pa.array([f[c] for f in found], t) for c, t in enumerate((pa.int64(), pa.int64(), pa.float64())))
             yield pa.RecordBatch.from_arrays(list(columns), names=["query_id", "doc_id", "score"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, size = [], 0
+        shard, size, floors = [], 0, np.zeros(len(shared.value[0]))
         for batch in batches:
             for row, doc_id in enumerate(batch.column(0).to_pylist()):
                 shard.append((doc_id, *(batch.column(c)[row].values.to_numpy() for c in (1, 2))))
                 size += len(shard[-1][1])
                 if len(shard) == shard_rows or size >= shard_terms:
-                    yield from results(shard)
+                    yield from results(shard, floors)
                     size = 0
         if shard:
-            yield from results(shard)
+            yield from results(shard, floors)
 
     found = stage(counted.mapInArrow(run, "query_id long, doc_id long, score double"))
     shared.destroy()
     return found
 
 
-def search(documents: DataFrame, is_query, k: int = 10, shard_rows: int = 8_192, shard_terms: int = 3_000_000) -> DataFrame:
+def search(documents: DataFrame, is_query, k: int = 10, shard_rows: int = 4_096, shard_terms: int = 2_000_000) -> DataFrame:
     """`query_id`, `rank`, `doc_id`, `score`: for each row where `is_query` holds, the `k` best other documents.
 
     The whole text of a row is its query, each different word counting once. Ties go to the lower `doc_id`. Only documents that share
@@ -166,8 +204,8 @@ def search(documents: DataFrame, is_query, k: int = 10, shard_rows: int = 8_192,
     queries = asked.join(frequency, "term").groupBy("id").agg(F.array_sort(F.collect_set(F.struct("term", "df"))).alias("terms"))
     queries = stage(queries.select("id", "terms.term", "terms.df"))
     passes = math.ceil((queries.agg(F.sum(F.size("term"))).first()[0] or 0) / PASS_TERMS)
-    # Reading small files together makes full shards, and each shard costs every query a look.
-    together = counted.coalesce(max(1, -(-size["n"] // shard_rows)))
+    # Reading small files together makes full shards, and what a task's first shard finds spares work in its others.
+    together = counted.coalesce(max(1, -(-size["n"] // (TASK_SHARDS * shard_rows))))
     found = []
     for number in range(passes):
         block = queries.where(F.pmod(F.xxhash64("id"), F.lit(passes)) == number).toArrow()

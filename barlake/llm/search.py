@@ -33,7 +33,7 @@ TASK_SHARDS = 4
 #: Queries answered together.
 TOGETHER = 128
 #: Terms of the queries of one pass, 16 bytes each, on average: queries are dealt to passes by a hash.
-PASS_TERMS = 3_000_000
+PASS_TERMS = 1_500_000
 #: Relative rounding error allowed for when bounds and scores are compared in single precision.
 SLACK = 1e-4
 #: Less than any score of a document that shares a word with the query.
@@ -46,7 +46,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             part = batch.slice(at, 256)
             words, bounds = word_hashes(part.column(1).to_pylist())
             terms, counts = zip(*(np.unique(words[a:b].view(np.int64), return_counts=True) for a, b in zip(bounds[:-1], bounds[1:])))
-            yield pa.RecordBatch.from_arrays([part.column(0), *(pa.array(c, pa.list_(pa.int64())) for c in (terms, counts))], names=["id", "terms", "counts"])
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(terms, pa.list_(pa.int64())), pa.array([c.astype(np.int32) for c in counts], pa.list_(pa.int32()))], names=["id", "terms", "counts"])
 
 
 def _runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -188,7 +188,7 @@ def _answer(counted: DataFrame, queries: pa.Table, n_documents: int, mean: float
     return found
 
 
-def search(documents: DataFrame, is_query, k: int = 10, shard_rows: int = 4_096, shard_terms: int = 2_000_000) -> DataFrame:
+def search(documents: DataFrame, is_query, k: int = 10, shard_rows: int = 4_096, shard_terms: int = 1_000_000) -> DataFrame:
     """`query_id`, `rank`, `doc_id`, `score`: for each row where `is_query` holds, the `k` best other documents.
 
     The whole text of a row is its query, each different word counting once. Ties go to the lower `doc_id`. Only documents that share
@@ -196,7 +196,7 @@ def search(documents: DataFrame, is_query, k: int = 10, shard_rows: int = 4_096,
     `doc_id` should be unique. Rows that repeat one are results each for itself, and make one query of all their words.
     """
     rows = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").alias("id"), F.col("text").cast("binary").alias("text"), is_query.alias("asks"))
-    counted = stage(rows.select("id", "text").mapInArrow(_count_terms, "id long, terms array<long>, counts array<long>"))
+    counted = stage(rows.select("id", "text").mapInArrow(_count_terms, "id long, terms array<long>, counts array<int>"))
     length = F.aggregate("counts", F.lit(0).cast("long"), lambda total, n: total + n)
     size = counted.agg(F.count("*").alias("n"), F.avg(length).alias("mean")).first()
     frequency = counted.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("df")).where("df > 1")

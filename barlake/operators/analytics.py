@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barlake.functions import is_number
 from barlake.operators.indicators import SILVER_SQL
+from barlake.settings import DEFAULT_LIMITS
 
 
 def range_profile(bars: DataFrame) -> DataFrame:
@@ -65,6 +66,24 @@ def ticker_risk(silver: DataFrame) -> DataFrame:
     )
 
 
+def peer_tickers(silver: DataFrame, peers: int = 5, min_common: int = DEFAULT_LIMITS.min_rows_per_ticker) -> DataFrame:
+    """Per ticker, the `peers` others whose log returns correlate most with its own, by sign: `rank`, `peer`, `correlation`, `common`.
+
+    Two tickers are compared over the days on which both have a return. A pair counts from `min_common` such days on, unless one of the two
+    never moves in them. Each pair is computed once, for both sides; its days are summed before they are shuffled.
+    """
+    moves = silver.where(is_number("log_return")).select("Date", "ticker", F.col("log_return").alias("own"))
+    others = moves.select("Date", F.col("ticker").alias("peer"), F.col("own").alias("other"))
+    moving = (F.min("own") < F.max("own")) & (F.min("other") < F.max("other"))
+    pairs = moves.join(others, "Date").where("ticker < peer").groupBy("ticker", "peer").agg(
+        F.count(F.lit(1)).alias("common"), moving.alias("moving"), F.corr("own", "other").alias("correlation")
+    ).where((F.col("common") >= min_common) & F.col("moving"))
+    side = lambda ticker, peer: F.struct(F.col(ticker).alias("ticker"), F.col(peer).alias("peer"), "correlation", "common")
+    sides = pairs.select(F.inline(F.array(side("ticker", "peer"), side("peer", "ticker"))))
+    rank = F.row_number().over(Window.partitionBy("ticker").orderBy(F.desc("correlation"), "peer"))
+    return sides.withColumn("rank", rank).where(F.col("rank") <= peers).select("ticker", "rank", "peer", "correlation", "common")
+
+
 def monthly_bars(staging: DataFrame) -> DataFrame:
     """Per ticker and month of the staging model: the month's bar, its return, the sector's mean return, closing indicators.
 
@@ -124,3 +143,13 @@ SELECT t.ticker, coalesce(returns, 0) AS returns, beta, correlation, depth AS ma
        (SELECT min("Date") FROM priced p WHERE p.ticker = t.ticker AND p."Close" = d.peak) AS peak_date, trough_date
 FROM (SELECT DISTINCT ticker FROM silver) t LEFT JOIN together USING (ticker) LEFT JOIN troughs d USING (ticker)
 """
+
+PEER_TICKERS_SQL = f"""
+WITH m AS (SELECT ticker, "Date", log_return AS r FROM ({SILVER_SQL}) WHERE log_return IS NOT NULL AND NOT isnan(log_return)),
+pairs AS (
+  SELECT a.ticker, b.ticker AS peer, corr(a.r, b.r) AS correlation, count(*) AS common
+  FROM m a JOIN m b ON a."Date" = b."Date" AND a.ticker <> b.ticker GROUP BY a.ticker, b.ticker
+  HAVING count(*) >= {DEFAULT_LIMITS.min_rows_per_ticker} AND min(a.r) < max(a.r) AND min(b.r) < max(b.r))
+SELECT ticker, row_number() OVER (PARTITION BY ticker ORDER BY correlation DESC, peer) AS rank, peer, correlation, common
+FROM pairs QUALIFY rank <= 5
+"""

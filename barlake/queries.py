@@ -12,7 +12,7 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barlake.operators import analytics, calendar, clean, dedup, deliveries, indicators, ingest, quality, reports, signals
+from barlake.operators import analytics, as_known, calendar, clean, dedup, deliveries, indicators, ingest, quality, reports, signals
 from barlake.plans import coverage
 from barlake.plans.bronze import bronze_job as run_bronze_job
 from barlake.plans.bronze import bronze_rows
@@ -336,6 +336,16 @@ def rolling_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return coverage.rolling_coverage(coverage.build_coverage(spark, BarTables(spark, folder).feed, f"{work_area(spark, 'coverage')}/days"))
 
 
+def peer_tickers(spark: SparkSession, folder: str) -> DataFrame:
+    """For each ticker, the five others whose daily returns move most closely with its own."""
+    return analytics.peer_tickers(_silver(spark, folder))
+
+
+def indicators_as_known(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ticker's indicators as they stood after each fetch."""
+    return as_known.indicators_as_known(deliveries.feed_bars(BarTables(spark, folder).feed))
+
+
 def signal_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """What closes did after each of the usual trading signals, beside an ordinary day."""
     return signals.signal_backtest(_silver(spark, folder))

@@ -5,7 +5,7 @@ import math
 import pytest
 
 from barlake import queries as q
-from barlake.operators import analytics, calendar, clean, dedup, deliveries, indicators, ingest, quality, reports, signals
+from barlake.operators import analytics, as_known, calendar, clean, dedup, deliveries, indicators, ingest, quality, reports, signals
 from barlake.plans import bronze, refresh
 from tests.reference import compare, data_folder
 
@@ -72,6 +72,8 @@ CASES = {
     "ticker_risk": (q.ticker_risk, analytics.TICKER_RISK_SQL),
     "rebase_adjustments": (q.rebase_adjustments, deliveries.REBASED_BARS_SQL),
     "bar_versions": (q.bar_versions, deliveries.BAR_VERSIONS_SQL),
+    "peer_tickers": (q.peer_tickers, analytics.PEER_TICKERS_SQL),
+    "indicators_as_known": (q.indicators_as_known, as_known.INDICATORS_AS_KNOWN_SQL),
     "signal_backtest": (q.signal_backtest, signals.SIGNAL_BACKTEST_SQL),
     "trading_calendar": (q.trading_calendar, calendar.TRADING_CALENDAR_SQL),
     "session_gaps": (q.session_gaps, calendar.SESSION_GAPS_SQL),
@@ -84,7 +86,7 @@ ODD_CASES = (
     "repair_high", "repair_low", "trim_labels", "symbol_normalize", "sector_enrich", "sector_coverage",
     "ingest_coverage", "feed_select", "quality_by_ticker", "quality_by_fetch_run", "thin_tickers",
     "late_delivery_profile", "load_profile", "dedup_stats", "bar_freshness",
-    "rebase_adjustments", "bar_versions", "trading_calendar", "session_gaps",
+    "rebase_adjustments", "bar_versions", "indicators_as_known", "peer_tickers", "trading_calendar", "session_gaps",
 )
 
 

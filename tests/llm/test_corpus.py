@@ -249,6 +249,16 @@ def test_short_items_are_found_wherever_they_start(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(k, k // 8) for k in range(40)}
 
 
+def test_search_finds_copies_in_order_of_their_ids(spark):
+    texts = [" ".join(words(k % 7 * 3, 12)) for k in range(90)] + ["rare", "rare", None, ""]
+    found = search.search(documents(spark, texts), F.col("doc_id") % 20 == 0, k=6, shard_rows=16).collect()
+    for query in range(0, 90, 20):
+        copies = [d for d in range(90) if d % 7 == query % 7 and d != query][:6]
+        assert [r.doc_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == query] == copies
+    alone = search.search(documents(spark, texts), F.col("doc_id") == 90).collect()
+    assert [(r.query_id, r["rank"], r.doc_id) for r in alone] == [(90, 1, 91)]
+
+
 @pytest.mark.parametrize("pass_terms", [search.PASS_TERMS, 40])
 def test_search_equals_brute_force(spark, odd, monkeypatch, pass_terms):
     monkeypatch.setattr(search, "PASS_TERMS", pass_terms)

@@ -46,7 +46,8 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             part = batch.slice(at, 256)
             words, bounds = word_hashes(part.column(1).to_pylist())
             terms, counts = zip(*(np.unique(words[a:b].view(np.int64), return_counts=True) for a, b in zip(bounds[:-1], bounds[1:])))
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(terms, pa.list_(pa.int64())), pa.array([c.astype(np.int32) for c in counts], pa.list_(pa.int32()))], names=["id", "terms", "counts"])
+            columns = pa.array(terms, pa.list_(pa.int64())), pa.array([c.astype(np.int32) for c in counts], pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([part.column(0), *columns], names=["id", "terms", "counts"])
 
 
 def _runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions import is_number
+from barlake.operators.correlation import most_correlated
 from barlake.operators.indicators import SILVER_SQL
 from barlake.settings import DEFAULT_LIMITS
 
@@ -70,18 +71,11 @@ def peer_tickers(silver: DataFrame, peers: int = 5, min_common: int = DEFAULT_LI
     """Per ticker, the `peers` others whose log returns correlate most with its own, by sign: `rank`, `peer`, `correlation`, `common`.
 
     Two tickers are compared over the days on which both have a return. A pair counts from `min_common` such days on, unless one of the two
-    never moves in them. Each pair is computed once, for both sides; its days are summed before they are shuffled.
+    never moves in them.
     """
-    moves = silver.where(is_number("log_return")).select("Date", "ticker", F.col("log_return").alias("own"))
-    others = moves.select("Date", F.col("ticker").alias("peer"), F.col("own").alias("other"))
-    moving = (F.min("own") < F.max("own")) & (F.min("other") < F.max("other"))
-    pairs = moves.join(others, "Date").where("ticker < peer").groupBy("ticker", "peer").agg(
-        F.count(F.lit(1)).alias("common"), moving.alias("moving"), F.corr("own", "other").alias("correlation")
-    ).where((F.col("common") >= min_common) & F.col("moving"))
-    side = lambda ticker, peer: F.struct(F.col(ticker).alias("ticker"), F.col(peer).alias("peer"), "correlation", "common")
-    sides = pairs.select(F.inline(F.array(side("ticker", "peer"), side("peer", "ticker"))))
-    rank = F.row_number().over(Window.partitionBy("ticker").orderBy(F.desc("correlation"), "peer"))
-    return sides.withColumn("rank", rank).where(F.col("rank") <= peers).select("ticker", "rank", "peer", "correlation", "common")
+    moves = F.when(is_number("log_return"), F.col("log_return"))
+    found = most_correlated(silver, "ticker", "Date", moves, peers, min_common)
+    return found.select(F.col("name").alias("ticker"), "rank", F.col("other").alias("peer"), "correlation", "common")
 
 
 def monthly_bars(staging: DataFrame) -> DataFrame:

@@ -1,11 +1,13 @@
 """Profiles and monthly figures on small series with values worked out by hand."""
 
-from datetime import date
+from datetime import date, timedelta
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from barlake.operators.analytics import monthly_bars, range_profile, ticker_risk
+from barlake.operators.analytics import monthly_bars, peer_tickers, range_profile, ticker_risk
+from barlake.operators.correlation import most_correlated
 from barlake.plans.run_report import run_report
 from barlake.plans.silver import silver_rows
 from barlake.plans.staging import staging_rows
@@ -50,3 +52,34 @@ def test_smaller_stored_type_fails_the_raw_read(spark, scratch):
     raw_frame(spark, [{"Volume": 5}]).withColumn("Volume", F.col("Volume").cast("int")).write.parquet(f"{scratch}/narrow")
     with pytest.raises(TypeError, match="Volume is int"):
         read_raw(spark, f"{scratch}/narrow")
+
+
+def test_most_correlated_series_of_all_blocks(spark):
+    rng, days = np.random.default_rng(3), 700
+    series = {name: rng.normal(size=days).cumsum() for name in "ABCDEF"}
+    series |= {"A2": series["A"], "A3": series["A"], "flat": np.full(days, 0.1)}
+    missing = {name: rng.random(days) < 0.3 for name in series}
+    missing["A2"] = missing["A3"] = missing["A"]
+    rows = [(n, date(2024, 1, 1) + timedelta(i), float(v)) for n, s in series.items() for i, v in enumerate(s) if not missing[n][i]]
+    bars = spark.createDataFrame(rows, "name string, day date, value double")
+    found = most_correlated(bars, "name", "day", F.col("value"), k=4, min_common=300, block=2)
+    result = {}
+    for r in found.orderBy("name", "rank").collect():
+        result.setdefault(r.name, []).append((r.other, r.correlation, r.common))
+
+    def expected(a):
+        for b in set(series) - {a, "flat"}:
+            both = ~missing[a] & ~missing[b]
+            yield -round(np.corrcoef(series[a][both], series[b][both])[0, 1], 12), b, both.sum()
+
+    assert set(result) == set(series) - {"flat"}
+    for name, others in result.items():
+        best = sorted(expected(name))[:4]
+        assert [(o, n) for o, _, n in others] == [(b, n) for _, b, n in best]
+        assert [c for _, c, _ in others] == pytest.approx([-c for c, _, _ in best], abs=1e-9)
+
+
+def test_pairs_of_series_are_not_joined_by_day(spark):
+    bars = bronze_frame(spark, [10.0, 11.0, 12.0]).unionAll(bronze_frame(spark, [5.0, 6.0, 5.0], ticker="BBB"))
+    plan = peer_tickers(silver_rows(bars))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan

@@ -101,9 +101,9 @@ def write_layer(df: DataFrame, path: str, replace: str = "all", split_large_tick
     )
 
 
-def append_layer(df: DataFrame, path: str) -> None:
-    """Append rows to a ticker-partitioned layer (new files beside the existing ones)."""
-    df.repartition(_write_tasks(df), PARTITION_COLUMN).write.mode("append").partitionBy(PARTITION_COLUMN).parquet(path)
+def append_layer(df: DataFrame, path: str, by: str = PARTITION_COLUMN) -> None:
+    """Append rows to a layer partitioned by ticker, or by ``by`` (new files beside the existing ones)."""
+    df.repartition(_write_tasks(df), by).write.mode("append").partitionBy(by).parquet(path)
 
 
 def _write_tasks(df: DataFrame) -> int:
@@ -159,10 +159,11 @@ def publish_tickers(spark: SparkSession, df: DataFrame, path: str, schema: Struc
     """Replace the folders of the tickers (or values of another column, ``by``) in ``df``, all or nothing.
 
     Swapping folders deletes each before its new one is in place. The rows are therefore first written beside the
-    layer, in ``<path>.pending``, and marked; after a stop ``finish_publish`` repeats the swap from there.
+    layer, in ``<path>.pending``, and marked; after a stop ``finish_publish`` repeats the swap from there. Pending rows
+    are plain files: a folder for each ticker would cost as much as the swap itself.
     """
     path = path.rstrip("/")
-    write_layer(df, f"{path}.pending/rows", "all", by != PARTITION_COLUMN, by)
+    df.write.mode("overwrite").parquet(f"{path}.pending/rows")
     _mark(spark, path, True)
     finish_publish(spark, path, schema, by)
     empty_folder(spark, f"{path}.pending/rows", schema)

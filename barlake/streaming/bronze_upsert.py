@@ -5,13 +5,13 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barlake.operators.clean import enforce_types, stamp_lineage
 from barlake.operators.dedup import keep_best_bar
 from barlake.schema import BRONZE_COLUMNS, BRONZE_SCHEMA, RAW_SCHEMA
-from barlake.sources.layers import append_layer
-from barlake.streaming.common import layer_or_empty, republish, stage_and_publish
+from barlake.streaming.common import BUCKET, append_rows, buckets_of, republish, stage_and_publish, streamed_rows, with_bucket
 
 
 def merge_bars(spark: SparkSession, batch: DataFrame, batch_id: int, bronze_path: str, stage_root: str,
@@ -19,24 +19,23 @@ def merge_bars(spark: SparkSession, batch: DataFrame, batch_id: int, bronze_path
     """Clean a batch, keep its best bar per (ticker, Date), and merge with the stored best bars.
 
     The survivor ordering is a total order on the bar values, so the best of (stored, batch) is
-    the best over everything seen, whatever batch each candidate came in. Tickers whose batch days
-    are all new to the layer only have their best bars appended; tickers with a day already
+    the best over everything seen, whatever batch each candidate came in. Buckets of tickers whose batch
+    days are all new to the layer only have their best bars appended; buckets with a day already
     stored are rewritten through a stage slot. A replayed batch finds its appended days stored,
-    so those tickers are rewritten with the same survivors: replaying changes nothing.
+    so those buckets are rewritten with the same survivors: replaying changes nothing.
     """
     if republish(spark, stage_root, batch_id, bronze_path, BRONZE_SCHEMA):
         return
-    fresh = stamp_lineage(enforce_types(batch), ingested_at).select(*BRONZE_COLUMNS)
-    stored = layer_or_empty(spark, bronze_path, BRONZE_SCHEMA).join(fresh.select("ticker").distinct(), "ticker", "left_semi")
-    repeated = stored.select("ticker", "Date").join(fresh.select("ticker", "Date"), ["ticker", "Date"], "left_semi")
-    rewrite = repeated.select("ticker").distinct()
-    append_layer(keep_best_bar(fresh.join(rewrite, "ticker", "left_anti")).select(*BRONZE_COLUMNS), bronze_path)
-    if not rewrite.limit(1).collect():
+    fresh = with_bucket(stamp_lineage(enforce_types(batch), ingested_at).select(*BRONZE_COLUMNS))
+    stored = streamed_rows(spark, bronze_path, BRONZE_SCHEMA)
+    repeated = buckets_of(stored.join(fresh.select("ticker", "Date"), ["ticker", "Date"], "left_semi"))
+    rewrite = F.col(BUCKET).isin(repeated)
+    append_rows(keep_best_bar(fresh.where(~rewrite)).select(*BRONZE_COLUMNS), bronze_path)
+    if not repeated:
         return
 
     def rows():
-        pooled = stored.join(rewrite, "ticker", "left_semi").unionByName(fresh.join(rewrite, "ticker", "left_semi"))
-        return keep_best_bar(pooled).select(*BRONZE_COLUMNS)
+        return keep_best_bar(stored.where(rewrite).unionByName(fresh.where(rewrite))).select(*BRONZE_COLUMNS)
 
     stage_and_publish(spark, rows, stage_root, batch_id, bronze_path, BRONZE_SCHEMA)
 

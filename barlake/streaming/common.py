@@ -1,6 +1,10 @@
-"""Staging and publishing of per-batch layer rewrites.
+"""Layers kept by streams, and staging and publishing of their per-batch rewrites.
 
-A batch's rewritten ticker folders are first written to a stage slot, then swapped into the
+A batch usually brings rows of every ticker. A streamed layer therefore keeps its tickers in a fixed number of folders,
+`bucket=0` and so on: a batch then writes a file for each bucket instead of one for each ticker. The ticker is stored in the
+files, so the readers of layers read both layouts. Only its stream writes to such a layer.
+
+A batch's rewritten buckets are first written to a stage slot as plain files, then swapped into the
 target layer with a dynamic overwrite. A one-row marker beside the slot records which batch the
 slot holds. Two slots alternate (Spark only ever replays the latest batch), and a slot is emptied
 once its rows are published, so staging never holds more than two batches.
@@ -14,10 +18,13 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from barlake.sources.layers import empty_folder, read_layer, write_layer
+from barlake.sources.layers import append_layer, empty_folder, read_layer, write_layer
 
+BUCKET = "bucket"
+BUCKETS = 64
 _MARKER_SCHEMA = StructType([StructField("batch_id", LongType(), True)])
 
 
@@ -39,6 +46,30 @@ def layer_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFr
     return layer.select(*schema.fieldNames())
 
 
+def with_bucket(df: DataFrame) -> DataFrame:
+    """``df`` with the number of the folder its ticker belongs to."""
+    return df.withColumn(BUCKET, F.pmod(F.xxhash64("ticker"), F.lit(BUCKETS)).cast("int"))
+
+
+def streamed_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The streamed layer at ``path`` with its bucket column, which filters read only the wanted folders by."""
+    return layer_or_empty(spark, path, StructType([*schema.fields, StructField(BUCKET, IntegerType(), True)]))
+
+
+def buckets_of(df: DataFrame) -> list[int]:
+    """The buckets that occur in ``df``, at most ``BUCKETS``."""
+    return [row[0] for row in df.select(BUCKET).distinct().collect()]
+
+
+def append_rows(df: DataFrame, path: str) -> None:
+    """Add rows to a streamed layer."""
+    append_layer(with_bucket(df), path, BUCKET)
+
+
+def _publish(df: DataFrame, path: str) -> None:
+    write_layer(with_bucket(df), path, replace="tickers", by=BUCKET)
+
+
 def _staged_batch(spark: SparkSession, marker_path: str) -> int | None:
     marker = _read_or_none(spark, marker_path, _MARKER_SCHEMA)
     rows = [] if marker is None else marker.limit(1).collect()
@@ -50,17 +81,17 @@ def republish(spark: SparkSession, stage_root: str, batch_id: int, target_path:
     slot = f"{stage_root}/slot={batch_id % 2}"
     if _staged_batch(spark, f"{slot}.batch") != batch_id:
         return False
-    write_layer(layer_or_empty(spark, slot, schema), target_path, replace="tickers")
+    _publish(layer_or_empty(spark, slot, schema), target_path)
     return True
 
 
 def stage_and_publish(spark: SparkSession, rows_for_batch, stage_root: str, batch_id: int, target_path: str,
                       schema: StructType) -> None:
-    """Stage the rows ``rows_for_batch()`` builds for ``batch_id``, then publish them into the target."""
+    """Stage the rows ``rows_for_batch()`` builds for ``batch_id``, all rows of each bucket it changes, then publish them."""
     slot = f"{stage_root}/slot={batch_id % 2}"
     marker = f"{slot}.batch"
     if _staged_batch(spark, marker) != batch_id:
-        write_layer(rows_for_batch(), slot, replace="all")
+        rows_for_batch().write.mode("overwrite").parquet(slot)
         spark.createDataFrame([(batch_id,)], _MARKER_SCHEMA).coalesce(1).write.mode("overwrite").parquet(marker)
-    write_layer(read_layer(spark, slot, schema), target_path, replace="tickers")
+    _publish(read_layer(spark, slot, schema), target_path)
     empty_folder(spark, slot, schema)

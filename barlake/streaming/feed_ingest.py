@@ -17,7 +17,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from barlake.functions import symbol_to_ticker
 from barlake.operators.ingest import latest_deliveries, select_feed, tag_sectors
 from barlake.schema import FEED_SCHEMA, RAW_SCHEMA
-from barlake.streaming.common import layer_or_empty, stage_and_publish
+from barlake.streaming.common import BUCKET, buckets_of, stage_and_publish, streamed_rows, with_bucket
 
 STREAM_RAW_SCHEMA = StructType(
     list(RAW_SCHEMA.fields)
@@ -40,11 +40,11 @@ def merge_deliveries(spark: SparkSession, batch: DataFrame, batch_id: int, unive
     """
     def rows():
         selected = select_feed(batch, universe, start, end)
-        fresh = tag_sectors(selected.withColumn("ticker", symbol_to_ticker("symbol")), sectors).select(
+        fresh = with_bucket(tag_sectors(selected.withColumn("ticker", symbol_to_ticker("symbol")), sectors).select(
             *[F.lit(batch_id).cast("bigint").alias(c) if c == "_batch" else F.col(c) for c in _COLUMNS]
-        )
-        stored = layer_or_empty(spark, raw_path, STREAM_RAW_SCHEMA)
-        touched = stored.join(fresh.select("ticker").distinct(), "ticker", "left_semi").where(
+        ))
+        stored = streamed_rows(spark, raw_path, STREAM_RAW_SCHEMA)
+        touched = stored.where(F.col(BUCKET).isin(buckets_of(fresh))).where(
             F.col("_batch").isNull() | (F.col("_batch") != F.lit(batch_id))
         )
         return latest_deliveries(touched.unionByName(fresh)).select(*_COLUMNS)

@@ -7,13 +7,15 @@ indicators depend only on its ticker's previous 49 rows, the result equals a ful
 whatever order the bars arrive in.
 
 Tickers whose new bars all come after their stored ones - the day-by-day case - only have the
-new rows appended; a batch costs what it adds, not the ticker's history. Tickers that receive a
-bar older than a stored one have their folder rewritten through a stage slot. A replayed batch
+new rows appended; a batch costs what it adds, not the ticker's history. Where a ticker receives a
+bar older than a stored one, the bucket that holds it is rewritten through a stage slot. A replayed batch
 finds its appended rows stored, treats those tickers as late, and recomputes them: idempotent.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,8 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from barlake.operators.indicators import add_indicators
 from barlake.schema import BRONZE_COLUMNS, BRONZE_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
 from barlake.settings import DEFAULT_INDICATORS, IndicatorSpec
-from barlake.sources.layers import append_layer
-from barlake.streaming.common import layer_or_empty, republish, stage_and_publish
+from barlake.streaming.common import BUCKET, append_rows, buckets_of, republish, stage_and_publish, streamed_rows, with_bucket
 
 
 def _last_rows(rows: DataFrame, n: int) -> DataFrame:
@@ -43,26 +44,25 @@ def merge_indicator_rows(spark: SparkSession, batch: DataFrame, batch_id: int, s
                          spec: IndicatorSpec = DEFAULT_INDICATORS) -> None:
     if republish(spark, stage_root, batch_id, silver_path, SILVER_SCHEMA):
         return
-    fresh = batch.select(*BRONZE_COLUMNS)
+    fresh = with_bucket(batch.select(*BRONZE_COLUMNS))
     first_new = fresh.groupBy("ticker").agg(F.min("Date").alias("_from"))
-    stored = layer_or_empty(spark, silver_path, SILVER_SCHEMA).join(first_new, "ticker")
-    late = stored.where(F.col("Date") >= F.col("_from")).select("ticker").distinct()
-
-    in_order = first_new.join(late, "ticker", "left_anti")
-    history = _last_rows(stored.join(in_order, "ticker", "left_semi"), spec.history_rows).select(*BRONZE_COLUMNS)
-    arriving = fresh.join(in_order, "ticker", "left_semi")
-    append_layer(_recompute(history.unionByName(arriving), in_order, spec), silver_path)
-    if not late.limit(1).collect():
+    stored = streamed_rows(spark, silver_path, SILVER_SCHEMA).join(first_new, "ticker", "left")
+    reached = F.coalesce(F.col("Date") >= F.col("_from"), F.lit(False))
+    late = buckets_of(stored.where(reached))
+    rewrite = F.col(BUCKET).isin(late)
+
+    history = _last_rows(stored.where(~rewrite & F.col("_from").isNotNull()), spec.history_rows).select(*BRONZE_COLUMNS)
+    arriving = fresh.where(~rewrite).select(*BRONZE_COLUMNS)
+    append_rows(_recompute(history.unionByName(arriving), first_new, spec), silver_path)
+    if not late:
         return
 
     def rewritten():
-        late_from = first_new.join(late, "ticker", "left_semi")
-        kept = stored.join(late, "ticker", "left_semi").join(fresh.select("ticker", "Date"), ["ticker", "Date"], "left_anti")
-        before = kept.where(F.col("Date") < F.col("_from"))
-        after = kept.where(F.col("Date") >= F.col("_from")).select(*BRONZE_COLUMNS)
-        frames = _last_rows(before, spec.history_rows).select(*BRONZE_COLUMNS).unionByName(after).unionByName(
-            fresh.join(late, "ticker", "left_semi"))
-        return before.select(*SILVER_COLUMNS).unionByName(_recompute(frames, late_from, spec))
+        before = stored.where(rewrite & ~reached)
+        after = stored.where(rewrite & reached).join(fresh.select("ticker", "Date"), ["ticker", "Date"], "left_anti")
+        history = _last_rows(before.where(F.col("_from").isNotNull()), spec.history_rows)
+        frames = [rows.select(*BRONZE_COLUMNS) for rows in (history, after, fresh.where(rewrite))]
+        return before.select(*SILVER_COLUMNS).unionByName(_recompute(reduce(DataFrame.unionByName, frames), first_new, spec))
 
     stage_and_publish(spark, rewritten, stage_root, batch_id, silver_path, SILVER_SCHEMA)
 

@@ -12,6 +12,7 @@ from barlake.plans.silver import silver_rows
 from barlake.schema import BRONZE_SCHEMA, FEED_SCHEMA, SECTOR_SCHEMA, SILVER_SCHEMA, UNIVERSE_SCHEMA
 from barlake.sources.layers import read_layer, read_raw
 from barlake.streaming.bronze_upsert import merge_bars, start_bronze_upsert
+from barlake.streaming.common import BUCKETS
 from barlake.streaming.feed_ingest import start_feed_ingest
 from barlake.streaming.quality_monitor import start_quality_monitor
 from barlake.streaming.silver_update import start_silver_update
@@ -156,3 +157,12 @@ def test_feed_merge_replay_keeps_repeats_once(spark, scratch):
     merge_deliveries(spark, feed.where(F.col("run_id") == 1), 1, *args)
     rows = read_raw(spark, f"{scratch}/raw").collect()
     assert [(r.Close, r.sector) for r in rows] == [(2.0, "Energy"), (2.0, "Energy")]
+
+
+def test_streamed_bronze_layer_has_few_files_for_many_tickers(spark, scratch):
+    raw = raw_frame(spark, [{"ticker": f"T{i}", "Date": date(2024, 1, 2), "Close": 1.0 + i, "Volume": i} for i in range(300)])
+    for batch_id in (0, 1):
+        merge_bars(spark, raw, batch_id, f"{scratch}/bronze", f"{scratch}/stage", RUN)
+    layer = read_layer(spark, f"{scratch}/bronze", BRONZE_SCHEMA)
+    assert layer.select(F.input_file_name()).distinct().count() <= BUCKETS
+    assert _canon(layer.collect()) == _canon(bronze_rows(raw, RUN).collect())

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from barlake.operators.ingest import feed_to_raw
 from barlake.schema import RAW_SCHEMA
-from barlake.sources.layers import finish_publish, publish_tickers, read_raw
+from barlake.sources.layers import finish_publish, publish_tickers, read_layer, read_raw
 
 RAW_COLUMNS = tuple(f.name for f in RAW_SCHEMA.fields)
 
@@ -47,7 +47,8 @@ def upsert_raw_bars(spark: SparkSession, batch: DataFrame, raw_path: str) -> Dat
     """
     finish_publish(spark, raw_path, RAW_SCHEMA)
     publish_tickers(spark, merge_raw_rows(read_raw(spark, raw_path), batch), raw_path, RAW_SCHEMA)
-    return read_raw(spark, raw_path)
+    # The stored types of the layer were checked when it was read above.
+    return read_layer(spark, raw_path, RAW_SCHEMA)
 
 
 def raw_rows_fetched_since(feed: DataFrame, cutoff) -> DataFrame:

@@ -51,9 +51,10 @@ def merge_indicator_rows(spark: SparkSession, batch: DataFrame, batch_id: int, s
     late = buckets_of(stored.where(reached))
     rewrite = F.col(BUCKET).isin(late)
 
-    history = _last_rows(stored.where(~rewrite & F.col("_from").isNotNull()), spec.history_rows).select(*BRONZE_COLUMNS)
-    arriving = fresh.where(~rewrite).select(*BRONZE_COLUMNS)
-    append_rows(_recompute(history.unionByName(arriving), first_new, spec), silver_path)
+    if set(buckets_of(fresh)) - set(late):
+        history = _last_rows(stored.where(~rewrite & F.col("_from").isNotNull()), spec.history_rows).select(*BRONZE_COLUMNS)
+        arriving = fresh.where(~rewrite).select(*BRONZE_COLUMNS)
+        append_rows(_recompute(history.unionByName(arriving), first_new, spec), silver_path)
     if not late:
         return
 

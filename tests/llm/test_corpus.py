@@ -277,6 +277,15 @@ def test_search_equals_brute_force(spark, odd, monkeypatch, pass_terms):
     assert search.search(odd, F.col("doc_id") % 20 == 0).count() == 0
 
 
+def test_search_returns_only_the_best_of_all_shards_of_a_task(spark, monkeypatch):
+    texts = [" ".join(words(0, 40))] + [" ".join(words(0, k) + words(1000 * k, 40 - k)) for k in range(1, 40)]  # later ones match better
+    answers, answer = [], search._answer
+    monkeypatch.setattr(search, "_answer", lambda *args: answers.append(answer(*args)) or answers[-1])
+    found = search.search(documents(spark, texts).coalesce(1), F.col("doc_id") == 0, k=3, shard_rows=8).collect()
+    assert [r.doc_id for r in sorted(found, key=lambda r: r["rank"])] == [39, 38, 37]
+    assert [a.count() for a in answers] == [3]
+
+
 def test_revisits(spark):
     rows = [
         (1, "http://A.org/x/", 100, "response", {"ETag": "v1", "Server": "s", "Date": "d1"}, "old"),

@@ -67,7 +67,8 @@ def append_rows(df: DataFrame, path: str) -> None:
 
 
 def _publish(df: DataFrame, path: str) -> None:
-    write_layer(with_bucket(df), path, replace="tickers", by=BUCKET)
+    # A bucket grows with the layer, so several tasks share a large one.
+    write_layer(with_bucket(df), path, replace="tickers", split_large_tickers=True, by=BUCKET)
 
 
 def _staged_batch(spark: SparkSession, marker_path: str) -> int | None:

@@ -104,6 +104,20 @@ def test_replays_after_publish_change_nothing(spark, scratch):
     assert read_layer(spark, f"{scratch}/stage/slot=0", BRONZE_SCHEMA).count() == 0
 
 
+def test_several_tasks_publish_a_large_bucket(spark, scratch):
+    from barlake.streaming.common import stage_and_publish
+
+    bars = bronze_frame(spark, [1.0 + i for i in range(400)], ticker="A").repartition(8)
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    try:
+        stage_and_publish(spark, lambda: bars, f"{scratch}/stage", 0, f"{scratch}/bronze", BRONZE_SCHEMA)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    layer = read_layer(spark, f"{scratch}/bronze", BRONZE_SCHEMA)
+    assert len(layer.inputFiles()) > 1
+    assert _canon(layer.collect()) == _canon(bars.collect())
+
+
 def test_silver_stream_in_order_then_late_then_replay(spark, scratch):
     from barlake.streaming.silver_update import merge_indicator_rows
 

@@ -12,7 +12,8 @@ as the strings that were written (``000075`` stays ``000075``).
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,26 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 from barlake.schema import FEED_SCHEMA, RAW_SCHEMA
 
 PARTITION_COLUMN = "ticker"
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+@contextmanager
+def _shared_listing(spark: SparkSession) -> Iterator[None]:
+    """Within it, a read lists a layer's folders in a few tasks for each core.
+
+    Spark starts a task for every folder, up to 10,000, and for a folder of one file starting the task takes far longer
+    than listing it.
+    """
+    before = spark.conf.get(LISTING_TASKS, None)
+    most = 4 * spark.sparkContext.defaultParallelism
+    spark.conf.set(LISTING_TASKS, str(min(most, int(before)) if before else most))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(LISTING_TASKS)
+        else:
+            spark.conf.set(LISTING_TASKS, before)
 
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
@@ -30,8 +51,9 @@ def read_raw(spark: SparkSession, path: str) -> DataFrame:
     A file lacking a column yields NULL in it; a column of another physical type fails the read.
     Works for flat files holding a ticker column and for ticker-partitioned folders alike.
     """
-    _require_stored_types(spark, path, RAW_SCHEMA)
-    return spark.read.schema(RAW_SCHEMA).option("mergeSchema", "false").parquet(path).select(*RAW_SCHEMA.fieldNames())
+    with _shared_listing(spark):
+        _require_stored_types(spark, path, RAW_SCHEMA)
+        return spark.read.schema(RAW_SCHEMA).option("mergeSchema", "false").parquet(path).select(*RAW_SCHEMA.fieldNames())
 
 
 def _require_stored_types(spark: SparkSession, path: str, schema: StructType) -> None:
@@ -58,7 +80,8 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
 
 def read_layer(spark: SparkSession, path: str, schema: StructType, tickers: Iterable[str] | None = None) -> DataFrame:
     """A ticker-partitioned layer; with ``tickers``, only those folders are read."""
-    df = spark.read.schema(schema).option("mergeSchema", "false").parquet(path).select(*schema.fieldNames())
+    with _shared_listing(spark):
+        df = spark.read.schema(schema).option("mergeSchema", "false").parquet(path).select(*schema.fieldNames())
     if tickers is not None:
         df = df.where(F.col(PARTITION_COLUMN).isin(list(tickers)))
     return df
@@ -66,13 +89,14 @@ def read_layer(spark: SparkSession, path: str, schema: StructType, tickers: Iter
 
 def read_layer_files(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
     """Every data file one folder level below ``root``, with ticker taken from the folder names."""
-    return (
-        spark.read.schema(schema)
-        .option("basePath", root)
-        .option("mergeSchema", "false")
-        .parquet(f"{root.rstrip('/')}/*/*.parquet")
-        .select(*schema.fieldNames())
-    )
+    with _shared_listing(spark):
+        return (
+            spark.read.schema(schema)
+            .option("basePath", root)
+            .option("mergeSchema", "false")
+            .parquet(f"{root.rstrip('/')}/*/*.parquet")
+            .select(*schema.fieldNames())
+        )
 
 
 def write_layer(df: DataFrame, path: str, replace: str = "all", split_large_tickers: bool = False,
@@ -127,7 +151,8 @@ def layer_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 
 def empty_folder(spark: SparkSession, path: str, schema: StructType) -> None:
     """Replace the contents of a staging folder the calling job wrote with an empty dataset."""
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
+    columns = [F.lit(None).cast(f.dataType).alias(f.name) for f in schema]
+    spark.range(0, 0, 1, 1).select(*columns).write.mode("overwrite").parquet(path)
 
 
 _PENDING_SCHEMA = StructType([StructField("pending", BooleanType(), True)])

@@ -10,6 +10,7 @@ from barlake.plans.incremental import extend_silver, restate_silver
 from barlake.plans.merge import land_raw_batch, upsert_raw_bars
 from barlake.plans.silver import silver_rows
 from barlake.schema import BRONZE_SCHEMA, FEED_SCHEMA, SECTOR_SCHEMA, SILVER_SCHEMA, UNIVERSE_SCHEMA
+from barlake.sources import layers
 from barlake.sources.layers import layer_files, read_layer, read_raw, write_layer
 from barlake.sources.tables import BarTables
 from tests.bars import bronze_frame, plan_text, raw_frame
@@ -261,3 +262,17 @@ def test_bronze_job_keeps_every_report(spark, scratch):
     assert saved["load"].first()["rows"] == raw.count()
     assert saved["dedup"].first()["rows_removed"] > 0
     assert saved["files"].where("files != 1").count() == 0
+
+
+def test_many_ticker_folders_are_listed_by_few_tasks(spark, scratch):
+    context, setting = spark.sparkContext, spark.conf.get(layers.LISTING_TASKS)
+    few = 4 * context.defaultParallelism
+    tickers = spark.range(few + 40).select(F.col("id").cast("string").alias("ticker"))
+    write_layer(bronze_frame(spark, [1.0]).drop("ticker").crossJoin(tickers), f"{scratch}/bronze")
+    context.setJobGroup("listing", "list the layer")
+    bronze = read_layer(spark, f"{scratch}/bronze", BRONZE_SCHEMA)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    jobs = context.statusTracker().getJobIdsForGroup("listing")
+    stages = [s for j in jobs for s in context.statusTracker().getJobInfo(j).stageIds]
+    assert stages and max(context.statusTracker().getStageInfo(s).numTasks for s in stages) <= few
+    assert bronze.count() == few + 40 and spark.conf.get(layers.LISTING_TASKS) == setting

@@ -70,17 +70,19 @@ def bronze_job(
     ingested_at: datetime | None = None,
     limits: QualityLimits = DEFAULT_LIMITS,
     report_path: str | None = None,
+    raw: DataFrame | None = None,
 ) -> BronzeRun:
     """Validate the raw layer at ``raw_path`` into the bronze layer at ``bronze_path``.
 
     The bronze layer is overwritten whole, partitioned by ticker with one file per ticker. Every
     row carries the same ``_ingested_at`` (the caller's, else the job start time), so a rerun
     with the same arguments writes the same layer. Reports are written under ``report_path``
-    when given, else returned as lazy DataFrames.
+    when given, else returned as lazy DataFrames. A caller that has just read the raw layer passes it as ``raw``, and its
+    folders and file footers are not gone through again.
     """
     as_of = as_of or date.today()
     ingested_at = ingested_at or datetime.now(timezone.utc)
-    raw = read_raw(spark, raw_path)
+    raw = read_raw(spark, raw_path) if raw is None else raw
     write_layer(bronze_rows(raw, ingested_at), bronze_path, replace="all")
     bronze = read_layer(spark, bronze_path, BRONZE_SCHEMA)
 

@@ -44,7 +44,7 @@ def full_refresh(
     """
     ingest = ingest_job(spark, feed, universe, sectors, f"{root}/raw", start, end, report_path=f"{root}/reports/ingest")
     bronze = bronze_job(spark, f"{root}/raw", f"{root}/bronze", as_of=as_of, ingested_at=ingested_at,
-                        report_path=f"{root}/reports/bronze")
+                        report_path=f"{root}/reports/bronze", raw=ingest.raw)
     silver_job(spark, f"{root}/bronze", f"{root}/silver")
     staging = publish_staging(spark, f"{root}/silver", view)
     return RefreshRun(staging=staging, quality=bronze.quality, coverage=ingest.coverage)

@@ -276,3 +276,12 @@ def test_many_ticker_folders_are_listed_by_few_tasks(spark, scratch):
     stages = [s for j in jobs for s in context.statusTracker().getJobInfo(j).stageIds]
     assert stages and max(context.statusTracker().getStageInfo(s).numTasks for s in stages) <= few
     assert bronze.count() == few + 40 and spark.conf.get(layers.LISTING_TASKS) == setting
+
+
+def test_a_refresh_checks_the_stored_types_of_the_raw_layer_once(spark, monkeypatch):
+    from barlake.queries import full_refresh
+
+    checked, check = [], layers._require_stored_types
+    monkeypatch.setattr(layers, "_require_stored_types", lambda spark, path, schema: (checked.append(path), check(spark, path, schema)))
+    assert full_refresh(spark, data_folder("sf0.001")).count() > 0
+    assert len(checked) == 1

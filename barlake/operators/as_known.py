@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.operators.deliveries import _BEST_SQL, FEED_BARS_SQL, bar_versions
-from barlake.operators.indicators import add_indicators, series_window, silver_sql
+from barlake.operators.indicators import add_indicators, silver_sql
 from barlake.schema import INDICATOR_COLUMNS
 from barlake.settings import DEFAULT_INDICATORS, IndicatorSpec
 
@@ -34,23 +34,22 @@ def indicators_as_known(deliveries: DataFrame, spec: IndicatorSpec = DEFAULT_IND
     fetches = deliveries.select("ticker", F.col("fetched_at").alias("known_at")).distinct()
     last = fetches.groupBy("ticker").agg(F.max("known_at").alias("last_fetch"))
 
-    versions = bar_versions(deliveries).select("ticker", "Date", "Close", "valid_from", "valid_to")
-    days = versions.groupBy("ticker", "Date").agg(F.greatest(F.min("valid_from"), _midnight("Date")).alias("known_from"))
+    versions = F.collect_list(F.struct("Close", "valid_from", "valid_to"))
+    bars = bar_versions(deliveries).groupBy("ticker", "Date").agg(F.greatest(F.min("valid_from"), _midnight("Date")).alias("known_from"), versions.alias("versions"))
     later = Window.partitionBy("ticker").orderBy("Date").rowsBetween(1, spec.history_rows + 1)
     left = F.when(F.count("*").over(later) > spec.history_rows, F.max("known_from").over(later))
-    days = days.select("ticker", "Date", left.alias("left_at"))
+    bars = bars.withColumn("left_at", left).select("ticker", "Date", "left_at", F.inline("versions"))
 
     since, until = F.greatest("valid_from", _midnight("Date")), F.least("valid_to", "left_at")
-    periods = versions.join(days, ["ticker", "Date"]).join(last, "ticker").select("ticker", "Date", "Close", "last_fetch", since.alias("since"), until.alias("until"))
+    periods = bars.join(last, "ticker").select("ticker", "Date", "Close", "last_fetch", since.alias("since"), until.alias("until"))
     periods = periods.where((F.col("since") <= F.col("last_fetch")) & (F.col("until").isNull() | (F.col("since") < F.col("until"))))
     periods = periods.withColumn("span", F.explode(_spans(F.col("since"), F.least("until", "last_fetch"))))
     moments = fetches.withColumn("span", F.explode(_spans(F.col("known_at"), F.col("known_at"))))
     met = (F.col("known_at") >= F.col("since")) & (F.col("until").isNull() | (F.col("known_at") < F.col("until")))
-    seen = periods.join(moments, ["ticker", "span"]).where(met).select("ticker", "known_at", "Date", "Close")
+    seen = periods.join(moments, ["ticker", "span"]).where(met).select("ticker", "span", "known_at", "Date", "Close")
 
-    view = ["ticker", "known_at"]
-    newest = F.lead("Date").over(series_window(view)).isNull()
-    found = add_indicators(seen, spec, key=view).withColumn("_newest", newest).where("_newest")
+    # A fetch lies in one span, so the joined rows stay where the join put them.
+    found = add_indicators(seen, spec, key=["ticker", "span", "known_at"], newest_only=True)
     return found.select("ticker", "known_at", "Date", "Close", *INDICATOR_COLUMNS)
 
 

@@ -136,8 +136,12 @@ def with_volatility(df: DataFrame, spec: IndicatorSpec = DEFAULT_INDICATORS, key
     return staged.withColumn(name, value if places is None else round_half_up(value, places)).drop("_ret", "_prev")
 
 
-def _indicators(bars: DataFrame, spec: IndicatorSpec, key, order: str, close: str, rounded: bool) -> DataFrame:
-    first = bars.withColumn("_prev", _previous(close, key, order)).withColumns(
+def _indicators(bars: DataFrame, spec: IndicatorSpec, key, order: str, close: str, rounded: bool, newest_only: bool) -> DataFrame:
+    whole = series_window(key, order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    placed = {"_prev": _previous(close, key, order)}
+    if newest_only:
+        placed["_newer"] = F.count("*").over(whole) - F.row_number().over(series_window(key, order))
+    first = bars.withColumns(placed).withColumns(
         {
             "_ret": _log_return(F.col(close), F.col("_prev")),
             "_change": F.col(close) - F.col("_prev"),
@@ -148,19 +152,25 @@ def _indicators(bars: DataFrame, spec: IndicatorSpec, key, order: str, close: st
             "_loss": F.when(F.col("_change") < 0, -F.col("_change")).otherwise(F.lit(0.0)),
         }
     )
-    band = trailing(spec.band_rows, key, order)
-    rsi_frame = trailing(spec.rsi_rows, key, order)
+
+    def framed(aggregate, value: str, rows: int) -> Column:
+        if newest_only:
+            return aggregate(F.when(F.col("_newer") < rows, F.col(value))).over(whole)
+        return aggregate(value).over(trailing(rows, key, order))
+
     second = first.withColumns(
         {
-            "_sma_short": F.avg(close).over(trailing(spec.sma_short, key, order)),
-            "_sma_long": F.avg(close).over(trailing(spec.sma_long, key, order)),
-            "_mid": F.avg(close).over(band),
-            "_dev": F.stddev_samp(close).over(band),
-            "_avg_gain": F.avg("_gain").over(rsi_frame),
-            "_avg_loss": F.avg("_loss").over(rsi_frame),
-            "_vol": F.stddev_samp("_ret").over(trailing(spec.volatility_rows, key, order)),
+            "_sma_short": framed(F.avg, close, spec.sma_short),
+            "_sma_long": framed(F.avg, close, spec.sma_long),
+            "_mid": framed(F.avg, close, spec.band_rows),
+            "_dev": framed(F.stddev_samp, close, spec.band_rows),
+            "_avg_gain": framed(F.avg, "_gain", spec.rsi_rows),
+            "_avg_loss": framed(F.avg, "_loss", spec.rsi_rows),
+            "_vol": framed(F.stddev_samp, "_ret", spec.volatility_rows),
         }
     )
+    if newest_only:
+        second = second.where(F.col("_newer") == 0)
     upper = F.col("_mid") + F.lit(spec.band_width) * F.col("_dev")
     lower = F.col("_mid") - F.lit(spec.band_width) * F.col("_dev")
     values = {
@@ -178,12 +188,14 @@ def _indicators(bars: DataFrame, spec: IndicatorSpec, key, order: str, close: st
 
 
 def add_indicators(bars: DataFrame, spec: IndicatorSpec = DEFAULT_INDICATORS, key: str = "ticker", order: str = "Date",
-                   close: str = "Close", rounded: bool = True) -> DataFrame:
+                   close: str = "Close", rounded: bool = True, newest_only: bool = False) -> DataFrame:
     """All eight silver indicators. Both window passes share one shuffle by ticker and one sort.
 
     A ticker has one row a day, so its series grows by about 250 rows a year and always fits a task.
+    ``newest_only=True`` returns each series' newest row alone, with the same values: every row is then
+    added up once instead of once for each of the following rows whose frames hold it.
     """
-    return _indicators(bars, spec, key, order, close, rounded)
+    return _indicators(bars, spec, key, order, close, rounded, newest_only)
 
 
 def indicator_only(bars: DataFrame, name: str, key="ticker", order="Date") -> DataFrame:

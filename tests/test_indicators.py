@@ -137,3 +137,11 @@ def test_single_indicator_helpers_equal_the_combined_pass(spark):
         c = combined[(r.ticker, r.Date)]
         for name in ("log_return", "sma_20", "sma_50", "bb_upper", "bb_lower", "bb_width", "rsi_14", "volatility_30d"):
             assert getattr(r, name) == getattr(c, name), name
+
+
+def test_newest_rows_alone_have_the_same_indicators(spark):
+    bars = bronze_frame(spark, [10.0 + (i * 7 % 13) * 0.25 for i in range(75)], ticker="A").unionByName(
+        bronze_frame(spark, [3.0, None, 4.0, 0.0, 5.0] * 6, ticker="B")).unionByName(bronze_frame(spark, [2.0], ticker="C"))
+    every = sorted(add_indicators(bars).collect(), key=lambda r: r.Date)
+    assert {r.ticker: r for r in every} == {r.ticker: r for r in add_indicators(bars, newest_only=True).collect()}
+    assert add_indicators(bars, newest_only=True).count() == 3

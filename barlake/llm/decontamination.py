@@ -54,9 +54,13 @@ def _last_sentence(text: str) -> bytes:
 
 def _positions(vocabulary: np.ndarray, words: np.ndarray) -> np.ndarray:
     """Place of each word in the sorted vocabulary; its length for words outside."""
-    at = np.searchsorted(vocabulary, words)
-    known = vocabulary[np.minimum(at, len(vocabulary) - 1)] == words
-    return np.where(known, at, len(vocabulary))
+    # Hashes spread evenly, so the search starts at the first one with the same 16 leading bits and takes few steps.
+    alike = np.bincount((vocabulary >> np.uint64(48)).astype(np.int64), minlength=1 << 16)
+    at = (np.cumsum(alike) - alike)[words >> np.uint64(48)]
+    ended = np.append(vocabulary, np.uint64(2**64 - 1))
+    for _ in range(alike.max()):
+        at += ended[at] < words
+    return np.where(ended[at] == words, at, len(vocabulary))
 
 
 def _document_frequencies(documents: DataFrame, vocabulary: np.ndarray) -> tuple[np.ndarray, int]:
@@ -133,6 +137,23 @@ def _holds(region: np.ndarray, answer: np.ndarray) -> bool:
     return bool((np.lib.stride_tricks.sliding_window_view(region, len(answer)) == answer).all(1).any())
 
 
+def _window_starts(begins: np.ndarray, lengths: np.ndarray, step: int) -> np.ndarray:
+    """Every `step`-th place of each text, from its first word to its last."""
+    counts = -(-lengths // step)
+    return np.repeat(begins - step * (np.cumsum(counts) - counts), counts) + step * np.arange(counts.sum())
+
+
+def _window_vectors(vectors: np.ndarray, place: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """Sum of the word vectors in each window. Windows overlap by quarters, so every quarter is added up once."""
+    step = size // 4
+    quarters, used = np.unique(starts[:, None] + np.arange(0, size, step), return_inverse=True)
+    sums = vectors[place[quarters]]
+    for k in range(1, step):
+        sums += vectors[place[quarters + k]]
+    one, two, three, four = used.reshape(-1, 4).T
+    return sums[one] + sums[two] + sums[three] + sums[four]
+
+
 def _find(documents: DataFrame, items: _Items, min_cosine: float, min_overlap: float, min_paraphrase: float) -> DataFrame:
     spark, vocabulary = documents.sparkSession, items.vocabulary
     frequency, n_documents = _document_frequencies(documents, vocabulary)
@@ -153,10 +174,12 @@ def _find(documents: DataFrame, items: _Items, min_cosine: float, min_overlap: f
         members[k, passage] = True
     # Short items are sought in windows of about their own length, where the text around them weighs little.
     sizes = np.array([min(WINDOW, -(-len(items.words[k]) // 4) * 4) for k in owners])
-    # A window with less weight than the last figure cannot share enough with any passage of its size.
-    distinct_weight = MIN_SHARED * np.array([energy[np.unique(p)].sum() for p in passages]) * (1 - 1e-6)
-    groups = [(int(size), np.flatnonzero(sizes == size), distinct_weight[sizes == size].min()) for size in np.unique(sizes)]
-    shared = spark.sparkContext.broadcast((items, vectors, latent, np.array(owners), energy, members, wanted_weight, groups))
+    groups = []
+    for size in np.unique(sizes):
+        group = np.flatnonzero(sizes == size)
+        # A window with less weight in the group's own words than its lightest passage wants shares enough with none of them.
+        groups.append((int(size), group, np.where(members[group].any(0), energy, 0), wanted_weight[group].min()))
+    shared = spark.sparkContext.broadcast((items, vectors, latent, np.array(owners), energy, members, wanted_weight * (1 - 1e-6), groups))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items, vectors, latent, owners, energy, members, wanted_weight, groups = shared.value
@@ -164,32 +187,44 @@ def _find(documents: DataFrame, items: _Items, min_cosine: float, min_overlap: f
             leaks = []
             for first in range(0, batch.num_rows, _TEXTS_AT_A_TIME):
                 words, bounds = _plain_words(batch.column(1).slice(first, _TEXTS_AT_A_TIME).to_pylist())
-                place = np.append(_positions(items.vocabulary, words), np.full(WINDOW, len(items.vocabulary)))
-                summed = np.concatenate(([0], np.cumsum(energy[place])))
-                within = np.arange(len(words)) - np.repeat(bounds[:-1], np.diff(bounds))
+                # Unknown words behind each text keep windows at its end from reaching into the next one.
+                lengths, begins = np.diff(bounds), bounds[:-1] + WINDOW * np.arange(len(bounds) - 1)
+                place = np.full(len(words) + WINDOW * len(lengths), len(items.vocabulary))
+                place[np.arange(len(words)) + np.repeat(begins - bounds[:-1], lengths)] = _positions(items.vocabulary, words)
                 best: dict[tuple[int, int], tuple[float, float]] = {}
-                for size, group, least in groups:
-                    starts = np.flatnonzero(within % (size // 4) == 0)
-                    starts = starts[summed[starts + size] - summed[starts] >= least]
+                for size, group, group_energy, least in groups:
+                    starts = _window_starts(begins, lengths, size // 4)
+                    summed = np.concatenate(([0], np.cumsum(group_energy[place])))
+                    weight = summed[starts + size] - summed[starts]
+                    heavy = weight >= least * (1 - 2e-6)
+                    starts, weight = starts[heavy], weight[heavy] * (1 + 1e-6)
                     for at in range(0, len(starts), 512):
                         some = starts[at : at + 512]
-                        texts = np.searchsorted(bounds, some, side="right") - 1
-                        reach = some[:, None] + np.arange(size)
-                        seen = np.where(reach < bounds[texts + 1][:, None], place[reach], len(items.vocabulary))
-                        window = vectors[seen].sum(1)
-                        cosine = window @ latent[group].T / np.maximum(np.linalg.norm(window, axis=1), 1e-6)[:, None]
-                        near, found = np.nonzero(cosine >= min_cosine)
-                        passage = group[found]
-                        common = (members[passage[:, None], seen[near]] * energy[seen[near]]).sum(1) >= wanted_weight[passage] * (1 - 1e-6)
-                        for w, k, p in zip(near[common], found[common], passage[common]):
-                            item, start, text = owners[p], some[w], texts[w]
-                            wanted = items.words[item]
+                        window = _window_vectors(vectors, place, some, size)
+                        length = np.maximum(np.linalg.norm(window, axis=1), 1e-6)
+                        product = window @ latent[group].T
+                        near, found = np.divmod(np.flatnonzero(product >= (min_cosine - 1e-5) * length[:, None]), len(group))
+                        enough = weight[at + near] >= wanted_weight[group[found]]
+                        near, found = near[enough], found[enough]
+                        passage, seen = group[found], place[some[near][:, None] + np.arange(size)]
+                        common = (members[passage[:, None], seen] * energy[seen]).sum(1) >= wanted_weight[passage]
+                        if not common.any():
+                            continue
+                        near, found, passage = near[common], found[common], passage[common]
+                        # Sums by quarters are rounded differently, so the windows left are added up word by word for the score.
+                        left = np.unique(near)
+                        window[left] = vectors[place[some[left][:, None] + np.arange(size)]].sum(1)
+                        cosine = (window @ latent[group].T)[near, found] / np.maximum(np.linalg.norm(window, axis=1), 1e-6)[near]
+                        sure = cosine >= min_cosine
+                        for w, p, score in zip(near[sure], passage[sure], cosine[sure]):
+                            item, text = owners[p], np.searchsorted(begins, some[w], side="right") - 1
+                            start, wanted = some[w] - WINDOW * text, items.words[item]
                             region = words[max(bounds[text], start - len(wanted)) : min(bounds[text + 1], start + size + len(wanted))]
                             known = best.get((text, item), (0.0, 0.0))
                             if known[0] < 1:
                                 overlap = common_words(wanted, region) / len(wanted)
                                 if overlap >= min_overlap or overlap >= min_paraphrase and _holds(region, items.answers[item]):
-                                    best[text, item] = max(known, (overlap, float(cosine[w, k])))
+                                    best[text, item] = max(known, (overlap, float(score)))
                 leaks += [(first + text, items.ids[item], *scores) for (text, item), scores in best.items()]
             rows = pa.array([x[0] for x in leaks], pa.int64())
             columns = [batch.column(0).take(rows), *(pa.array([x[k] for x in leaks], t) for k, t in ((1, pa.int64()), (2, pa.float64()), (3, pa.float64())))]

@@ -6,6 +6,7 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -249,6 +250,41 @@ def test_short_items_are_found_wherever_they_start(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(k, k // 8) for k in range(40)}
 
 
+@pytest.mark.parametrize("size", (4, 20, 32))
+def test_overlapping_windows_fetch_every_word_once(size):
+    fetched = []
+
+    class Counted(np.ndarray):
+        def __getitem__(self, at):
+            fetched.append(np.size(at))
+            return np.asarray(self)[at]
+
+    random, lengths = np.random.default_rng(3), np.array([70, 0, 3, 500])
+    begins = np.cumsum(lengths) - lengths + decontamination.WINDOW * np.arange(4)
+    place = random.integers(0, 40, lengths.sum() + decontamination.WINDOW * 4)
+    vectors = random.standard_normal((40, 3))
+    starts = decontamination._window_starts(begins, lengths, size // 4)
+    assert starts.tolist() == [b + k for b, n in zip(begins, lengths) for k in range(0, n, size // 4)]
+    found = decontamination._window_vectors(vectors.view(Counted), place, starts, size)
+    assert np.allclose(found, [vectors[place[s : s + size]].sum(0) for s in starts])
+    assert sum(fetched) <= len(place)
+
+
+def test_items_are_not_pieced_together_from_two_texts(spark):
+    item = words(0, 30)
+    texts = [" ".join(words(500, 20) + item[:15]), " ".join(item[15:] + words(700, 20)), " ".join(words(900, 20) + item)]
+    found = decontamination.find_leaks(documents(spark, texts).coalesce(1), spark.createDataFrame([(7, " ".join(item))], "item_id long, text string"))
+    assert [(r.doc_id, r.item_id, r.overlap) for r in found.collect()] == [(2, 7, 1.0)]
+
+
+def test_places_in_a_vocabulary():
+    hashes = np.random.default_rng(5).integers(0, 1 << 64, 5000, dtype=np.uint64)
+    vocabulary = np.unique(np.append(hashes[:3000], hashes[:50] + np.uint64(1)))
+    place = {word: k for k, word in enumerate(vocabulary.tolist())}
+    sought = np.append(hashes, np.array([0, (1 << 64) - 1], np.uint64))
+    assert decontamination._positions(vocabulary, sought).tolist() == [place.get(word, len(vocabulary)) for word in sought.tolist()]
+
+
 def test_search_finds_copies_in_order_of_their_ids(spark):
     texts = [" ".join(words(k % 7 * 3, 12)) for k in range(90)] + ["rare", "rare", None, ""]
     found = search.search(documents(spark, texts), F.col("doc_id") % 20 == 0, k=6, shard_rows=16).collect()
